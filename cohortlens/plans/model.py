@@ -87,9 +87,15 @@ class SurveyModel:
             self.accepted, [F.col("student_id"), F.col("survey_number")], name="assessment_id"
         )
 
+    @cached_property
+    def base(self) -> DataFrame:
+        """The checkpointed accepted answers with ids; every model table derives from it,
+        so the raw sheet is read and cleaned once per model."""
+        return self.accepted_with_ids
+
     @cached_property
     def baseline(self) -> DataFrame:
-        return P.baseline_full(self.accepted)
+        return P.baseline_full(self.base)
 
     def assessment_ids(self) -> DataFrame:
         return self.accepted_with_ids.select("student_id", "survey_number", F.col("assessment_id").cast("long"))
@@ -97,7 +103,7 @@ class SurveyModel:
     # ---- dimensions ------------------------------------------------------
     @cached_property
     def dim_development_level(self) -> DataFrame:
-        names = self.accepted.select(F.col("development_level").alias("development_level_name")).distinct()
+        names = self.base.select(F.col("development_level").alias("development_level_name")).distinct()
         return number_distinct(names, ["development_level_name"], "development_level_id").select(
             "development_level_id", "development_level_name"
         )
@@ -154,17 +160,17 @@ class SurveyModel:
 
     @cached_property
     def dim_device(self) -> DataFrame:
-        names = self.accepted.select(F.col("device_access").alias("device_name")).distinct()
+        names = self.base.select(F.col("device_access").alias("device_name")).distinct()
         return number_distinct(names, ["device_name"], "device_type_id").select("device_type_id", "device_name")
 
     @cached_property
     def dim_field(self) -> DataFrame:
-        names = self.accepted.select("field_of_study").distinct()
+        names = self.base.select("field_of_study").distinct()
         return number_distinct(names, ["field_of_study"], "field_of_study_id").select("field_of_study_id", "field_of_study")
 
     @cached_property
     def _periods(self) -> DataFrame:
-        codes = self.accepted.select("academic_period", "start_date", "end_date").distinct()
+        codes = self.base.select("academic_period", "start_date", "end_date").distinct()
         year, term = period_parts(F.col("academic_period"))
         codes = codes.withColumns({"period_year": year, "period_term": term})
         return number_distinct(
@@ -321,9 +327,9 @@ class SurveyModel:
         answer, one measure per non-null cell), which avoids numbering and unpivoting.
         """
         if model_name == "student_assessment":
-            return self.accepted.agg(F.count(F.lit(1)).cast("long").alias("rows"))
+            return self.base.agg(F.count(F.lit(1)).cast("long").alias("rows"))
         if model_name == "measure":
-            return count_non_null_cells(self.accepted).withColumnRenamed("cells", "rows")
+            return count_non_null_cells(self.base).withColumnRenamed("cells", "rows")
         return self.table(model_name).agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
     def table(self, model_name: str) -> DataFrame:

@@ -433,3 +433,152 @@ def risk_counts(spark, data_dir):
 
 def threshold_sweep(spark, data_dir, thresholds=(0.35, 0.5)):
     return S.threshold_sweep(_scored(spark, data_dir), thresholds)
+
+
+def fit_dropout(spark, data_dir, model_path: str | None = None):
+    """Fit the logistic model on observed outcomes; the fitted pipeline is saved for scoring."""
+    from cohortlens.session import work_dir
+
+    fitted = S.fit_dropout(feature_row(spark, data_dir), Inputs(spark, data_dir).outcomes, model_path or work_dir(spark, "dropout-model"))
+    return S.coefficient_rows(spark, fitted)
+
+
+def dropout_model_evaluation(spark, data_dir, model_path: str | None = None, thresholds=(0.35, 0.5)):
+    from pyspark.ml import PipelineModel
+
+    rows = feature_row(spark, data_dir)
+    outcomes = Inputs(spark, data_dir).outcomes
+    if model_path:
+        fitted = S.FittedDropoutModel(PipelineModel.load(model_path), {})
+    else:
+        fitted = S.fit_dropout(rows, outcomes)
+    return S.evaluate_dropout(fitted, rows, outcomes, thresholds)
+
+
+# ---- jobs ----------------------------------------------------------------------------
+
+
+def load_survey_model(spark, data_dir, target: str | None = None, mode: str = "refuse"):
+    """Load the model into ``target`` (a new folder under the checkpoint dir when not given)."""
+    from cohortlens.plans import jobs as J
+    from cohortlens.session import work_dir
+
+    return J.load_survey_model(_model(spark, data_dir), target or work_dir(spark, "survey-model"), mode)
+
+
+def export_model_files(spark, data_dir, folder: str | None = None):
+    from cohortlens.plans import jobs as J
+    from cohortlens.session import work_dir
+
+    return J.export_model_files(_model(spark, data_dir), folder or work_dir(spark, "model-export"))
+
+
+def post_load_validation(spark, data_dir, target: str | None = None):
+    """Validate a published model against the inputs; without ``target``, load one first."""
+    from cohortlens.plans import jobs as J
+    from cohortlens.session import work_dir
+
+    model = _model(spark, data_dir)
+    if target is None:
+        target = work_dir(spark, "survey-model")
+        J.load_survey_model(model, target, "refuse")
+    return J.post_load_validation(model, target)
+
+
+def wide_panel_rebuild(spark, data_dir):
+    from cohortlens.plans import jobs as J
+
+    return J.wide_panel_rebuild(_model(spark, data_dir).tables())
+
+
+def batch_report_summary(spark, data_dir, out_dir: str | None = None):
+    from cohortlens.plans import jobs as J
+    from cohortlens.session import work_dir
+
+    return J.batch_report_summary(_accepted(spark, data_dir), out_dir or work_dir(spark, "batch-reports"))
+
+
+def dashboard_summary(spark, data_dir):
+    from cohortlens.plans import jobs as J
+
+    return J.dashboard_summary(_model(spark, data_dir))
+
+
+def dashboard_report(spark, data_dir, kind="countries", period="2025-1", risk=ALL, zone="all", limit=12,
+                     university_id=None, university_text=None):
+    """Rows of the chosen report kind (its headline is on the library's DashboardReport)."""
+    from cohortlens.plans import jobs as J
+
+    return J.dashboard_report(_model(spark, data_dir), kind, period, risk, zone, limit, university_id, university_text).rows
+
+
+def university_dropout_ranking(spark, data_dir, text: str = "Universi", view: str = "top", limit: int = 10):
+    from cohortlens.plans import jobs as J
+
+    return J.university_dropout_ranking(_model(spark, data_dir), text, view, limit).rows
+
+
+def account_append(spark, data_dir, cutoff: str = "2025-01-01 00:00:00"):
+    from cohortlens.plans import jobs as J
+
+    return J.account_append(Inputs(spark, data_dir).accounts, cutoff)
+
+
+def user_directory(spark, data_dir, n: int = 3):
+    from cohortlens.plans import jobs as J
+
+    return J.user_directory(_model(spark, data_dir), n)
+
+
+# ---- streaming -----------------------------------------------------------------------
+
+
+def _run_ingest_stream(spark, data_dir, lateness_hours=48):
+    from cohortlens.session import work_dir
+    from cohortlens.streaming import ingest as I
+
+    inp = Inputs(spark, data_dir)
+    accepted = P.accepted_answers(inp.panel)
+    folder = work_dir(spark, "submission-ingest")
+    stream = I.read_submission_stream(spark, inp.folder, "submissions.parquet")
+    query = I.start_ingest_stream(
+        stream, inp.panel.select("student_id"), accepted.select("student_id", "survey_number"),
+        f"{folder}/log", f"{folder}/checkpoint", lateness_hours,
+    )
+    query.awaitTermination()
+    return I.results_from_log(I.read_ingest_log(spark, f"{folder}/log"))
+
+
+def submission_stream_ingest(spark, data_dir, lateness_hours: float = 48):
+    """Run the submission stream to completion (available-now trigger) and return the
+    measure rows it ingested."""
+    measures, _ = _run_ingest_stream(spark, data_dir, lateness_hours)
+    return measures
+
+
+def submission_quarantine(spark, data_dir, lateness_hours: float = 48):
+    _, quarantine = _run_ingest_stream(spark, data_dir, lateness_hours)
+    return quarantine
+
+
+def submission_batch_ingest(spark, data_dir, lateness_hours: float = 48):
+    """The same ingest over all messages as one batch: (measure rows, quarantine rows)."""
+    from cohortlens.streaming import ingest as I
+
+    inp = Inputs(spark, data_dir)
+    accepted = P.accepted_answers(inp.panel)
+    return I.ingest_batch(inp.submissions, inp.panel.select("student_id"), accepted.select("student_id", "survey_number"), lateness_hours)
+
+
+def profile_merge(spark, data_dir, store: str | None = None, buckets: int = 64):
+    """Store the all-period profile, merge the ingested submissions into it, read it back."""
+    from cohortlens.session import work_dir
+    from cohortlens.streaming import merge as M
+
+    inp = Inputs(spark, data_dir)
+    accepted = P.accepted_answers(inp.panel)
+    store = store or work_dir(spark, "risk-profile")
+    M.write_profile(M.profile_from_scratch(accepted), store, buckets)
+    measures, _ = submission_batch_ingest(spark, data_dir)
+    M.merge_profile(spark, store, accepted, measures, buckets)
+    return M.read_profile(spark, store)
