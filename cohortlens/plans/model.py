@@ -346,3 +346,71 @@ def count_non_null_cells(accepted: DataFrame) -> DataFrame:
         cell = code_value(m, F.col(m)) if m in CODE_MAPS else F.col(m)
         total = total + F.when(cell.isNotNull(), 1).otherwise(0)
     return accepted.agg(F.sum(total).cast("long").alias("cells"))
+
+
+# ---- reference SQL (DuckDB) ----
+
+def _sql_base() -> str:
+    from cohortlens.plans.panel import ACCEPTED_ANSWERS_SQL
+
+    return ACCEPTED_ANSWERS_SQL + """,
+baseline AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY survey_number) AS _b FROM accepted) WHERE _b = 1)"""
+
+
+_BASE_SQL = _sql_base()
+
+DIM_DEVELOPMENT_LEVEL_SQL = f"""WITH {_BASE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY development_level) AS INTEGER) AS development_level_id,
+  development_level AS development_level_name FROM (SELECT DISTINCT development_level FROM accepted)"""
+
+DIM_COUNTRY_SQL = f"""WITH {_BASE_SQL},
+lv AS (SELECT CAST(row_number() OVER (ORDER BY development_level) AS INTEGER) AS development_level_id, development_level
+  FROM (SELECT DISTINCT development_level FROM accepted)),
+c AS (SELECT country, min(development_level) AS development_level FROM baseline GROUP BY country)
+SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS country_id, country AS country_name,
+  lv.development_level_id AS development_id FROM c LEFT JOIN lv USING (development_level)"""
+
+DIM_DEVICE_SQL = f"""WITH {_BASE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY device_access) AS INTEGER) AS device_type_id, device_access AS device_name
+FROM (SELECT DISTINCT device_access FROM accepted)"""
+
+DIM_FIELD_SQL = f"""WITH {_BASE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY field_of_study) AS INTEGER) AS field_of_study_id, field_of_study
+FROM (SELECT DISTINCT field_of_study FROM accepted)"""
+
+DIM_NATIONALITY_SQL = f"""WITH {_BASE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY nationality) AS INTEGER) AS nacionality_id, nationality AS nacionality_name
+FROM (SELECT DISTINCT nationality FROM baseline)"""
+
+DIM_PERIOD_SQL = f"""WITH {_BASE_SQL},
+p AS (SELECT DISTINCT academic_period, start_date, end_date,
+  CAST(split_part(academic_period, '-', 1) AS SMALLINT) AS period_year,
+  CAST(split_part(academic_period, '-', 2) AS SMALLINT) AS period_term FROM accepted)
+SELECT CAST(row_number() OVER (ORDER BY period_year, period_term, academic_period, start_date, end_date) AS INTEGER)
+  AS academic_period_id, start_date, period_year, period_term, end_date FROM p"""
+
+DIM_UNIVERSITY_SQL = f"""WITH {_BASE_SQL},
+c AS (SELECT CAST(row_number() OVER (ORDER BY country) AS INTEGER) AS country_id, country
+  FROM (SELECT DISTINCT country FROM baseline))
+SELECT CAST(row_number() OVER (ORDER BY u.country, u.university) AS INTEGER) AS university_id,
+  u.university AS university_name, CAST(NULL AS VARCHAR) AS university_type, c.country_id
+FROM (SELECT DISTINCT country, university FROM baseline) u JOIN c USING (country)"""
+
+ASSESSMENT_IDS_SQL = f"""WITH {_BASE_SQL}
+SELECT student_id, survey_number, row_number() OVER (ORDER BY student_id, survey_number) AS assessment_id FROM accepted"""
+
+SUB_ADULT_SQL = f"""WITH {_BASE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY student_id) AS INTEGER) AS adult_student_id, financial_autonomy, is_employed,
+  student_id FROM baseline WHERE age >= 18"""
+
+SUB_MINOR_SQL = f"""WITH {_BASE_SQL}
+SELECT CAST(row_number() OVER (ORDER BY student_id) AS INTEGER) AS minor_student_id, guardian_type, guardian_consent,
+  student_id FROM baseline WHERE age < 18"""
+
+DIM_USER_SQL = """
+SELECT user_id, email, user_name, CAST(date_trunc('second', created_at) AS TIMESTAMP) AS created_at, role AS user_role
+FROM (SELECT DISTINCT user_id, email, user_name, created_at, role FROM accounts)
+WHERE role IN ('estudiante', 'administrador')
+  AND email NOT IN (SELECT email FROM accounts GROUP BY email HAVING count(DISTINCT user_id) > 1)
+  AND user_name NOT IN (SELECT user_name FROM accounts GROUP BY user_name HAVING count(DISTINCT user_id) > 1)"""

@@ -163,3 +163,124 @@ def code_quarantine(panel: DataFrame) -> DataFrame:
 def coded_as_numbers(df: DataFrame) -> DataFrame:
     """Replace the four coded text columns by their numeric codes (NULL when unknown)."""
     return df.withColumns({m: code_value(m, F.col(m)) for m in CODE_MAPS})
+
+
+# ---- reference SQL (DuckDB), used by the tests as an independent statement of the rules ----
+
+def sql_mean_2dp(col: str) -> str:
+    """DuckDB: exact mean of a non-negative decimal column, rounded half up to 2 digits."""
+    return (
+        f"CASE WHEN count({col}) = 0 THEN NULL ELSE CAST(CAST((2 * CAST(sum({col}) * 100 AS HUGEINT) + count({col})) "
+        f"// (2 * count({col})) AS DECIMAL(18,0)) / 100 AS DECIMAL(12,2)) END"
+    )
+
+
+def sql_pct_2dp(part: str, whole: str) -> str:
+    """DuckDB: 100 * part / whole rounded half up to 2 digits (non-negative counts)."""
+    return (
+        f"CASE WHEN {whole} = 0 THEN NULL ELSE CAST(CAST((2 * 10000 * CAST({part} AS HUGEINT) + {whole}) "
+        f"// (2 * {whole}) AS DECIMAL(18,0)) / 100 AS DECIMAL(12,2)) END"
+    )
+
+
+# Ties on reception_date between different rows of one key are broken by the other
+# columns in sheet order (largest first, NULL smallest), as the Spark job does.
+_TIE_BREAK_SQL = ", ".join(
+    f"{c} DESC NULLS LAST" for c in PANEL_COLUMNS if c not in ("student_id", "survey_number", "reception_date")
+)
+
+DEDUPLICATED_ANSWERS_SQL = f"""
+dedup AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY student_id, survey_number ORDER BY reception_date DESC NULLS LAST, {_TIE_BREAK_SQL}) AS _rn
+    FROM (SELECT DISTINCT * FROM survey_panel)
+  ) WHERE _rn = 1
+)"""
+
+ACCEPTED_RULES_SQL = """
+  survey_number BETWEEN 1 AND 6 AND age BETWEEN 16 AND 25 AND reception_date IS NOT NULL
+  AND reception_date >= sent_date AND device_access IN ('Smartphone', 'Laptop', 'PC')
+  AND field_of_study IS NOT NULL AND gender IN ('Female', 'Male', 'Other')
+  AND urban_rural IN ('Urban', 'Rural') AND education_level IN ('Undergraduate', 'Postgraduate')
+  AND parents_divorced IN ('Yes', 'No') AND length(university) <= 200
+  AND (family_income_level IS NULL OR trim(family_income_level) IN ('LOW', 'MIDDLE', 'HIGH'))
+  AND (late_night_usage IS NULL OR trim(late_night_usage) IN ('Never', 'Sometimes', 'Often', 'Always'))
+  AND (cyberbullying_exposure IS NULL OR trim(cyberbullying_exposure) IN ('No', 'Yes'))
+  AND (adult_content_exposure IS NULL OR trim(adult_content_exposure) IN ('No', 'Yes'))"""
+
+ACCEPTED_ANSWERS_SQL = DEDUPLICATED_ANSWERS_SQL + f""",
+accepted AS (SELECT * FROM dedup WHERE {ACCEPTED_RULES_SQL})"""
+
+PANEL_SCAN_SQL = f"WITH {ACCEPTED_ANSWERS_SQL}\nSELECT * FROM accepted"
+
+BASELINE_ROWS_SQL = f"""WITH {ACCEPTED_ANSWERS_SQL}
+SELECT student_id, survey_number, gender, country, university, nationality, user_id, development_level, age
+FROM (SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY survey_number) AS _rn FROM accepted)
+WHERE _rn = 1"""
+
+PANEL_CONFLICTS_SQL = """
+SELECT student_id, survey_number, sum(_copies) AS n_rows, count(*) AS n_distinct,
+       min(reception_date) AS first_reception, max(reception_date) AS last_reception
+FROM (SELECT *, count(*) AS _copies FROM survey_panel GROUP BY ALL)
+GROUP BY student_id, survey_number
+HAVING count(*) >= 2"""
+
+_CODE_CASES = {
+    "family_income_level": "WHEN 'LOW' THEN 1 WHEN 'MIDDLE' THEN 2 WHEN 'HIGH' THEN 3",
+    "late_night_usage": "WHEN 'Never' THEN 0 WHEN 'Sometimes' THEN 1 WHEN 'Often' THEN 2 WHEN 'Always' THEN 3",
+    "cyberbullying_exposure": "WHEN 'No' THEN 0 WHEN 'Yes' THEN 1",
+    "adult_content_exposure": "WHEN 'No' THEN 0 WHEN 'Yes' THEN 1",
+}
+
+ENCODE_CODES_SQL = f"""WITH {DEDUPLICATED_ANSWERS_SQL}
+SELECT student_id, survey_number,
+""" + ",\n".join(
+    f"  CAST(CASE trim({m}) {cases} END AS DECIMAL(12,2)) AS {m}" for m, cases in _CODE_CASES.items()
+) + """
+FROM dedup
+WHERE (family_income_level IS NULL OR trim(family_income_level) IN ('LOW', 'MIDDLE', 'HIGH'))
+  AND (late_night_usage IS NULL OR trim(late_night_usage) IN ('Never', 'Sometimes', 'Often', 'Always'))
+  AND (cyberbullying_exposure IS NULL OR trim(cyberbullying_exposure) IN ('No', 'Yes'))
+  AND (adult_content_exposure IS NULL OR trim(adult_content_exposure) IN ('No', 'Yes'))"""
+
+CODE_QUARANTINE_SQL = f"""WITH {DEDUPLICATED_ANSWERS_SQL}
+SELECT student_id, survey_number, 'family_income_level' AS metric_name, family_income_level AS raw_value FROM dedup
+  WHERE family_income_level IS NOT NULL AND trim(family_income_level) NOT IN ('LOW', 'MIDDLE', 'HIGH')
+UNION ALL SELECT student_id, survey_number, 'late_night_usage', late_night_usage FROM dedup
+  WHERE late_night_usage IS NOT NULL AND trim(late_night_usage) NOT IN ('Never', 'Sometimes', 'Often', 'Always')
+UNION ALL SELECT student_id, survey_number, 'cyberbullying_exposure', cyberbullying_exposure FROM dedup
+  WHERE cyberbullying_exposure IS NOT NULL AND trim(cyberbullying_exposure) NOT IN ('No', 'Yes')
+UNION ALL SELECT student_id, survey_number, 'adult_content_exposure', adult_content_exposure FROM dedup
+  WHERE adult_content_exposure IS NOT NULL AND trim(adult_content_exposure) NOT IN ('No', 'Yes')"""
+
+_RULES_SQL = [
+    ("survey_range", "survey_number IS NULL OR survey_number NOT BETWEEN 1 AND 6"),
+    ("age_range", "age IS NULL OR age NOT BETWEEN 16 AND 25"),
+    ("reception_missing", "reception_date IS NULL"),
+    ("date_order", "reception_date < sent_date"),
+    ("device_domain", "device_access IS NULL OR device_access NOT IN ('Smartphone', 'Laptop', 'PC')"),
+    ("field_missing", "field_of_study IS NULL"),
+    ("gender_domain", "gender IS NULL OR gender NOT IN ('Female', 'Male', 'Other')"),
+    ("urban_domain", "urban_rural IS NULL OR urban_rural NOT IN ('Urban', 'Rural')"),
+    ("education_domain", "education_level IS NULL OR education_level NOT IN ('Undergraduate', 'Postgraduate')"),
+    ("parents_domain", "parents_divorced IS NULL OR parents_divorced NOT IN ('Yes', 'No')"),
+    ("university_length", "length(university) > 200"),
+    ("unknown_code", "NOT (" + " AND ".join([
+        "(family_income_level IS NULL OR trim(family_income_level) IN ('LOW', 'MIDDLE', 'HIGH'))",
+        "(late_night_usage IS NULL OR trim(late_night_usage) IN ('Never', 'Sometimes', 'Often', 'Always'))",
+        "(cyberbullying_exposure IS NULL OR trim(cyberbullying_exposure) IN ('No', 'Yes'))",
+        "(adult_content_exposure IS NULL OR trim(adult_content_exposure) IN ('No', 'Yes'))",
+    ]) + ")"),
+]
+
+DQ_DOMAINS_SQL = f"WITH {DEDUPLICATED_ANSWERS_SQL}\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS rule, CAST(count(*) FILTER (WHERE coalesce({pred}, false)) AS BIGINT) AS violations FROM dedup"
+    for name, pred in _RULES_SQL
+)
+
+DQ_VIOLATIONS_SQL = f"""WITH {DEDUPLICATED_ANSWERS_SQL},
+tagged AS (SELECT student_id, survey_number, list_sort(list_filter([
+""" + ",\n".join(f"    CASE WHEN coalesce({pred}, false) THEN '{name}' END" for name, pred in _RULES_SQL) + """
+  ], lambda x: x IS NOT NULL)) AS rules FROM dedup)
+SELECT * FROM tagged WHERE len(rules) > 0"""

@@ -149,3 +149,61 @@ def parametric_report(spark: SparkSession, country: str, year: int, term: int, m
         log.warning("no data for country %r in term %s-%s", country, year, term)
         return spark.sql(PARAMETRIC_REPORT_SQL, args={**args, "min_attendance": Decimal(str(min_attendance))}).limit(0)
     return spark.sql(PARAMETRIC_REPORT_SQL, args={**args, "min_attendance": Decimal(str(min_attendance))})
+
+
+# ---- reference SQL (DuckDB) ----
+
+def _sql():
+    from cohortlens.plans.panel import ACCEPTED_ANSWERS_SQL, sql_mean_2dp
+
+    return ACCEPTED_ANSWERS_SQL, sql_mean_2dp
+
+
+_ACC, _MEAN = _sql()
+
+_INSTITUTION_SQL = f"""{_ACC},
+base AS (SELECT student_id, country AS b_country, university AS b_university FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY survey_number) AS _b FROM accepted) WHERE _b = 1),
+answers AS (SELECT a.*, b.b_country, b.b_university FROM accepted a JOIN base b USING (student_id))"""
+
+WELLBEING_BY_PERIOD_SQL = f"""WITH {_ACC}
+SELECT academic_period, CAST(split_part(academic_period, '-', 1) AS SMALLINT) AS period_year,
+  CAST(split_part(academic_period, '-', 2) AS SMALLINT) AS period_term,
+  count(wellbeing_percent) AS answers, {_MEAN('wellbeing_percent')} AS wellbeing
+FROM accepted WHERE wellbeing_percent IS NOT NULL GROUP BY academic_period ORDER BY 2, 3"""
+
+RISK_CROSSTAB_SQL = f"""WITH {_ACC},
+lv AS (SELECT DISTINCT academic_period, student_id,
+  CASE WHEN digital_addiction_score < 15 THEN 'b' WHEN digital_addiction_score < 25 THEN 'm' ELSE 'a' END AS level
+  FROM accepted WHERE digital_addiction_score IS NOT NULL)
+SELECT academic_period, count(*) FILTER (WHERE level = 'b') AS riesgo_bajo,
+  count(*) FILTER (WHERE level = 'm') AS riesgo_medio, count(*) FILTER (WHERE level = 'a') AS riesgo_alto
+FROM lv GROUP BY academic_period ORDER BY academic_period"""
+
+UNIVERSITY_YTD_SQL = f"""WITH {_INSTITUTION_SQL},
+m AS (SELECT b_country AS country, b_university AS university, CAST(year(reception_date) AS INTEGER) AS year,
+  CAST(month(reception_date) AS INTEGER) AS month, CAST(sum(ads_clicked_per_week) AS DECIMAL(22,2)) AS month_total
+  FROM answers WHERE ads_clicked_per_week IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(month_total) OVER (PARTITION BY country, university, year ORDER BY month
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS ytd FROM m"""
+
+
+def _to_date_sql(grain: str, name: str) -> str:
+    return f"""WITH {_INSTITUTION_SQL},
+d AS (SELECT b_country AS country, b_university AS university, reception_date AS day,
+  CAST(sum(ads_clicked_per_week) AS DECIMAL(22,2)) AS day_total
+  FROM answers WHERE ads_clicked_per_week IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(day_total) OVER (PARTITION BY country, university, date_trunc('{grain}', day) ORDER BY day
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(22,2)) AS {name} FROM d"""
+
+
+METRIC_QTD_SQL = _to_date_sql("quarter", "qtd")
+METRIC_MTD_SQL = _to_date_sql("month", "mtd")
+
+UNIVERSITY_EXECUTIVE_VIEW_SQL = f"""WITH {_INSTITUTION_SQL}
+SELECT b_country AS country, b_university AS university, academic_period,
+  CAST(split_part(academic_period, '-', 1) AS SMALLINT) AS period_year,
+  CAST(split_part(academic_period, '-', 2) AS SMALLINT) AS period_term, count(*) AS answers,
+  {_MEAN('class_attendance_rate')} AS attendance, {_MEAN('productivity_score')} AS productivity,
+  {_MEAN('wellbeing_percent')} AS wellbeing, {_MEAN('digital_addiction_score')} AS addiction
+FROM answers GROUP BY b_country, b_university, academic_period"""

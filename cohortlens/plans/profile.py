@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import (
     ALL,
+    PERIOD_SURVEYS,
     alert_count,
     alert_flag,
     code_value,
@@ -21,6 +22,7 @@ from cohortlens.functions.rules import (
     pseudonym,
     survey_period_filter,
 )
+from cohortlens.plans.panel import ACCEPTED_ANSWERS_SQL
 from cohortlens.sources.schemas import ALERT_METRICS, CODE_MAPS, METRIC_IDS
 
 PROFILE_COLUMNS = [
@@ -135,3 +137,40 @@ def resolve_entity(universities: DataFrame, text: str) -> DataFrame:
         .limit(1)
         .select("university_id", "university_name", "country")
     )
+
+
+# ---- reference SQL (DuckDB) ----
+
+def risk_profile_sql_cte(period: str = "2025-1") -> str:
+    """DuckDB CTEs ending in ``profile`` for the given dashboard period."""
+    lo, hi = PERIOD_SURVEYS.get(period, (1, 6))
+    conds = [
+        "coalesce(addiction >= 25, false)",
+        "coalesce(wellbeing < 45, false)",
+        "coalesce(attendance < 80, false)",
+        "coalesce(stress >= 7, false)",
+    ]
+    return f"""{ACCEPTED_ANSWERS_SQL},
+base AS (SELECT student_id, country, university FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY survey_number) AS _b FROM accepted) WHERE _b = 1),
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY survey_number DESC) AS _l
+  FROM accepted WHERE survey_number BETWEEN {lo} AND {hi}) WHERE _l = 1),
+chosen AS (
+  SELECT l.student_id, l.survey_number, b.country, b.university, l.field_of_study,
+         l.digital_addiction_score AS addiction, l.wellbeing_percent AS wellbeing,
+         l.class_attendance_rate AS attendance, l.stress_level AS stress
+  FROM latest l JOIN base b USING (student_id)
+  WHERE NOT (l.digital_addiction_score IS NULL AND l.wellbeing_percent IS NULL
+             AND l.class_attendance_rate IS NULL AND l.stress_level IS NULL)),
+profile AS (
+  SELECT *, CASE WHEN {' OR '.join(conds)} THEN 1 ELSE 0 END AS alert_flag,
+         ({' + '.join(f'CASE WHEN {c} THEN 1 ELSE 0 END' for c in conds)}) AS alerts,
+         CAST(1.30 * addiction + 7.00 * stress + 0.90 * (100 - wellbeing) + 0.80 * (100 - attendance) AS DECIMAL(18,4)) AS score
+  FROM chosen)"""
+
+
+RISK_PROFILE_SQL = f"WITH {risk_profile_sql_cte('2025-1')}\nSELECT * FROM profile"
+
+PSEUDONYMS_SQL = """WITH """ + ACCEPTED_ANSWERS_SQL + """
+SELECT DISTINCT student_id, 'EST-' || right('00000' || CAST(student_id AS VARCHAR), 5) AS label FROM accepted"""

@@ -171,3 +171,62 @@ def dq_counts(model: SurveyModel) -> DataFrame:
 
 def expected_measure_cells(model: SurveyModel) -> DataFrame:
     return count_non_null_cells(model.accepted)
+
+
+# ---- reference SQL (DuckDB) ----
+
+def _accepted_sql() -> str:
+    from cohortlens.plans.panel import ACCEPTED_ANSWERS_SQL
+
+    return ACCEPTED_ANSWERS_SQL
+
+
+DQ_COMPLETE_PANEL_SQL = f"""WITH {_accepted_sql()},
+s AS (SELECT student_id, count(*) AS n FROM accepted GROUP BY student_id)
+SELECT count(*) AS students, count(*) FILTER (WHERE n = 6) AS complete,
+  count(*) - count(*) FILTER (WHERE n = 6) AS incomplete, coalesce(sum(n), 0)::BIGINT AS assessments FROM s"""
+
+
+def _key_sql(table: str, keys: list[str]) -> str:
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    cols = ", ".join(keys)
+    return f"""SELECT '{table}' AS table_name, '{', '.join(keys)}' AS key_columns,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS rows,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) WHERE {null}) AS null_keys,
+  (SELECT count(*) FROM (SELECT {cols} FROM (SELECT DISTINCT * FROM {table}) WHERE NOT ({null})
+     GROUP BY {cols} HAVING count(*) >= 2)) AS repeated_keys"""
+
+
+DQ_KEYS_SQL = "\nUNION ALL ".join(_key_sql(t, k) for t, k in INPUT_KEYS)
+
+
+def _fk_sql(name: str, child: str, col: str, parent: str, pcol: str) -> str:
+    return f"""SELECT '{name}' AS reference, count(DISTINCT c.{col}) AS orphan_values, count(*) AS orphan_rows
+FROM {child} c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"""
+
+
+DQ_FOREIGN_KEYS_SQL = "\nUNION ALL ".join([
+    _fk_sql("panel_user", "survey_panel", "user_id", "accounts", "user_id"),
+    _fk_sql("account_employee", "accounts", "employee_id", "staff", "employee_id"),
+    _fk_sql("submission_student", "submissions", "student_id", "survey_panel", "student_id"),
+    _fk_sql("outcome_student", "dropout_outcomes", "student_id", "survey_panel", "student_id"),
+])
+
+
+def _unique_sql(rule: str, table: str, key: list[str], values: list[str]) -> str:
+    return f"""SELECT '{rule}' AS rule, count(*) AS violations FROM (
+  SELECT {', '.join(key)} FROM (SELECT DISTINCT {', '.join(key + values)} FROM {table})
+  GROUP BY {', '.join(key)} HAVING count(*) > 1)"""
+
+
+DQ_UNIQUE_SQL = "\nUNION ALL ".join([
+    _unique_sql("email_unique", "accounts", ["email"], ["user_id"]),
+    _unique_sql("user_name_unique", "accounts", ["user_name"], ["user_id"]),
+    _unique_sql("student_account", "survey_panel", ["student_id"], ["user_id"]),
+    _unique_sql("account_student", "survey_panel", ["user_id"], ["student_id"]),
+    _unique_sql("country_level", "survey_panel", ["country"], ["development_level"]),
+    _unique_sql("country_indicators", "survey_panel", ["country"],
+                ["poverty_rate_percent", "internet_infrastructure_index", "average_internet_speed_mbps"]),
+    _unique_sql("period_dates", "survey_panel", ["academic_period"], ["start_date", "end_date"]),
+    _unique_sql("student_attributes", "survey_panel", ["student_id"], ["gender", "country", "university", "nationality"]),
+])

@@ -309,3 +309,87 @@ def chart_frame(report_rows: DataFrame, kind: str, metric: str = "all") -> DataF
 def rank_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     """1-based display rank of an already limited (small) report."""
     return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+# ---- reference SQL (DuckDB) ----
+
+def _sql_level(col: str) -> str:
+    return f"CASE WHEN {col} >= 58 THEN 'Alto' WHEN {col} >= 50 THEN 'Medio' ELSE 'Bajo' END"
+
+
+def _sql_score_mean(col: str) -> str:
+    """DuckDB: mean of a non-negative 4-digit decimal rounded half up to 2 digits."""
+    return (
+        f"CASE WHEN count({col}) = 0 THEN NULL ELSE CAST(CAST((2 * CAST(sum({col}) * 10000 AS HUGEINT) + 100 * count({col})) "
+        f"// (200 * count({col})) AS DECIMAL(18,0)) / 100 AS DECIMAL(12,2)) END"
+    )
+
+
+def _sql_parts():
+    from cohortlens.plans.panel import ACCEPTED_ANSWERS_SQL, sql_mean_2dp, sql_pct_2dp
+    from cohortlens.plans.profile import risk_profile_sql_cte
+
+    return ACCEPTED_ANSWERS_SQL, sql_mean_2dp, sql_pct_2dp, risk_profile_sql_cte
+
+
+_ACC, _MEAN, _PCT, _PROFILE = _sql_parts()
+
+TREND_SQL = f"""WITH {_ACC}
+SELECT survey_number, 'E' || CAST(survey_number AS VARCHAR) AS label,
+  {_MEAN('digital_addiction_score')} AS addiction, {_MEAN('wellbeing_percent')} AS wellbeing,
+  {_MEAN('class_attendance_rate')} AS attendance, {_MEAN('stress_level')} AS stress,
+  {_sql_level(_MEAN('digital_addiction_score'))} AS risk
+FROM accepted
+WHERE survey_number BETWEEN 1 AND 3 AND NOT (digital_addiction_score IS NULL AND wellbeing_percent IS NULL
+  AND class_attendance_rate IS NULL AND stress_level IS NULL)
+GROUP BY survey_number ORDER BY survey_number"""
+
+TREND_DELTA_SQL = f"""WITH {_ACC},
+t AS (SELECT survey_number, {_MEAN('digital_addiction_score')} AS addiction, {_MEAN('wellbeing_percent')} AS wellbeing
+  FROM accepted WHERE NOT (digital_addiction_score IS NULL AND wellbeing_percent IS NULL
+  AND class_attendance_rate IS NULL AND stress_level IS NULL) GROUP BY survey_number)
+SELECT min(survey_number) AS first_survey, max(survey_number) AS last_survey,
+  CAST(arg_max(addiction, survey_number) - arg_min(addiction, survey_number) AS DECIMAL(12,2)) AS addiction_delta,
+  CAST(arg_max(wellbeing, survey_number) - arg_min(wellbeing, survey_number) AS DECIMAL(12,2)) AS wellbeing_delta
+FROM t HAVING count(*) > 0"""
+
+COUNTRY_ALERTS_SQL = f"""WITH {_PROFILE('2025-1')},
+g AS (SELECT country, count(*) AS students, sum(alert_flag) AS alerts FROM profile GROUP BY country),
+r AS (SELECT country, students, CAST(alerts AS BIGINT) AS alerts, {_PCT('alerts', 'students')} AS alert_rate FROM g)
+SELECT *, {_sql_level('alert_rate')} AS risk FROM r
+WHERE students >= 80 AND alert_rate >= 55
+ORDER BY alert_rate DESC, alerts DESC, country LIMIT 12"""
+
+UNIVERSITY_PRIORITY_SQL = f"""WITH {_PROFILE('2025-1')},
+g AS (SELECT country, university, count(*) AS students, CAST(sum(alert_flag) AS BIGINT) AS alerts,
+  {_sql_score_mean('score')} AS score FROM profile GROUP BY country, university)
+SELECT country, university, students, alerts, {_PCT('alerts', 'students')} AS alert_rate, score,
+  {_sql_level(_PCT('alerts', 'students'))} AS risk
+FROM g WHERE students >= 25
+ORDER BY score DESC NULLS LAST, alert_rate DESC, country, university LIMIT 12"""
+
+_FIELD_ROWS_SQL = f"""g AS (SELECT field_of_study, count(*) AS students,
+  count(*) FILTER (WHERE coalesce(addiction >= 25, false)) AS a, count(*) FILTER (WHERE coalesce(wellbeing < 45, false)) AS w,
+  count(*) FILTER (WHERE coalesce(attendance < 80, false)) AS t, count(*) FILTER (WHERE coalesce(stress >= 7, false)) AS s
+  FROM profile GROUP BY field_of_study),
+f AS (SELECT field_of_study, students, {_PCT('a', 'students')} AS addiction_pct, {_PCT('w', 'students')} AS wellbeing_low_pct,
+  {_PCT('t', 'students')} AS attendance_low_pct, {_PCT('s', 'students')} AS stress_high_pct FROM g)"""
+
+FIELD_HEATMAP_SQL = f"""WITH {_PROFILE('2025-1')},
+{_FIELD_ROWS_SQL}
+SELECT *, {_sql_level('(addiction_pct + wellbeing_low_pct + attendance_low_pct + stress_high_pct) / 4')} AS risk
+FROM f ORDER BY field_of_study"""
+
+WORST_FIELD_SQL = f"""WITH {_PROFILE('2025-1')},
+{_FIELD_ROWS_SQL}
+SELECT field_of_study, CAST(addiction_pct + wellbeing_low_pct + attendance_low_pct + stress_high_pct AS DECIMAL(14,2)) AS load
+FROM f ORDER BY load DESC, field_of_study LIMIT 1"""
+
+INTERVENTION_MATRIX_SQL = f"""WITH {_PROFILE('2025-1')},
+g AS (SELECT country, university, count(*) AS students, CAST(sum(alert_flag) AS BIGINT) AS alerts,
+  {_MEAN('wellbeing')} AS y FROM profile GROUP BY country, university),
+m AS (SELECT country, university, students, alerts, {_PCT('alerts', 'students')} AS x, y FROM g WHERE students >= 25
+  ORDER BY x DESC, y ASC NULLS LAST, country, university LIMIT 12),
+z AS (SELECT *, CASE WHEN x >= 55 AND coalesce(y < 50, false) THEN 'critical'
+  WHEN x >= 55 OR coalesce(y < 50, false) THEN 'prevention' ELSE 'monitoring' END AS zone FROM m)
+SELECT *, CASE zone WHEN 'critical' THEN 'Alto' WHEN 'prevention' THEN 'Medio' ELSE 'Bajo' END AS risk FROM z"""

@@ -76,3 +76,20 @@ def approx_score_quantiles(profile: DataFrame, accuracy: int = 10000) -> DataFra
     return agg.select(
         "country", "n_scores", *[F.col("_q").getItem(i).alias(f"p{int(p * 100)}") for i, p in enumerate(probs)]
     )
+
+
+# ---- reference SQL (DuckDB) ----
+
+def _profile_all() -> str:
+    from cohortlens.plans.profile import risk_profile_sql_cte
+
+    return risk_profile_sql_cte("Todos")
+
+
+RISK_QUARTILES_SQL = f"""WITH {_profile_all()}
+SELECT student_id, score, CAST(ntile(4) OVER (ORDER BY score DESC, student_id ASC) AS INTEGER) AS quartile
+FROM profile WHERE score IS NOT NULL"""
+
+RISK_PERCENT_RANK_SQL = f"""WITH {_profile_all()}
+SELECT student_id, score, percent_rank() OVER (ORDER BY score) AS pct_rank
+FROM profile WHERE score IS NOT NULL"""
