@@ -1,29 +1,34 @@
-"""One row per key, chosen by an ordering, in a single partial-aggregating shuffle."""
+"""One row per key, chosen by an ordering, in a single shuffle.
+
+``row_number() = 1`` over the key lets Spark insert a partial window-group limit
+before the exchange, so every map task forwards at most one row per key: a key
+holding a large share of all rows is cut down before it reaches a single task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: bool, columns: Sequence[str] | None) -> DataFrame:
-    carried = [c for c in (columns or df.columns) if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carried])
-    agg = F.max(packed) if largest else F.min(packed)
-    out = df.groupBy(*keys).agg(agg.alias("_row"))
-    wanted = [c for c in (columns or df.columns)]
-    return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in wanted])
+    wanted = list(columns or df.columns)
+    rest = [c for c in wanted if c not in keys and c not in order]
+    # NULL counts as the smallest value; remaining columns break ties, so exact
+    # copies collapse and the choice never depends on row order.
+    if largest:
+        ordering = [F.col(c).desc_nulls_last() for c in [*order, *rest]]
+    else:
+        ordering = [F.col(c).asc_nulls_first() for c in [*order, *rest]]
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering))
+    return df.select(*wanted).withColumn("_rn", rn).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Per key, the row with the largest ``order`` values (NULL counts as smallest).
-
-    Remaining ties are broken by the other columns, so exact copies collapse to one
-    row and the choice is deterministic. Implemented as ``max(struct)`` so map-side
-    partial aggregation keeps a hot key from landing whole in one task.
-    """
+    """Per key, the row with the largest ``order`` values (NULL counts as smallest);
+    remaining ties are broken by the other columns."""
     return _pick(df, keys, order, True, columns)
 
 

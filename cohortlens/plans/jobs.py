@@ -266,14 +266,14 @@ def dashboard_summary(model: SurveyModel) -> DataFrame:
                       ("assessments", "student_assessment"), ("metrics", "measure")]:
         part = model.row_count(name).select(F.col("rows").alias(out))
         counts = part if counts is None else counts.unionByName(part, allowMissingColumns=True)
-    answers = PF.answer_metrics(model.accepted, list(R.TREND_METRICS.values()))
+    answers = PF.answer_metrics(model.source, list(R.TREND_METRICS.values()))
     t = R.trend(answers, ALL)
     latest = t.agg(
         F.max("survey_number").alias("latest_survey"),
         *[F.max_by(c, "survey_number").alias(f"latest_{c}") for c in R.TREND_METRICS],
     )
     deltas = R.trend_delta(t).select("addiction_delta", "wellbeing_delta")
-    top8 = R.university_priority(PF.risk_profile(model.accepted, ALL), 25, 8).select("university", "score", "alert_rate", "country")
+    top8 = R.university_priority(PF.risk_profile(model.source, ALL), 25, 8).select("university", "score", "alert_rate", "country")
     ranked = top8.withColumn(
         "_r",
         F.row_number().over(
@@ -325,7 +325,7 @@ def dashboard_report(
     check_choice("kind", kind, REPORT_KINDS)
     check_choice("period", period, list(PERIOD_SURVEYS) + [ALL])
     check_range("limit", limit, 3, 30)
-    accepted = model.accepted
+    accepted = model.source
     if kind.startswith("uni_"):
         if university_id is None:
             if not university_text:
@@ -454,7 +454,7 @@ def user_directory(model: SurveyModel, n: int = 3) -> DataFrame:
     student = model.dim_student.select(F.col("usuario_id").alias("user_id"), "student_id", "university_id", "country_id")
     uni = model.dim_university.select("university_id", "university_name")
     country = model.dim_country.select("country_id", "country_name")
-    fields = PF.latest_per_student(model.accepted, ALL, ["field_of_study"]).select("student_id", "field_of_study")
+    fields = PF.latest_per_student(model.source, ALL, ["field_of_study"]).select("student_id", "field_of_study")
     return (
         chosen.join(student, "user_id", "left")
         .join(uni, "university_id", "left")

@@ -69,7 +69,18 @@ def period_parts(code) -> tuple:
 class SurveyModel:
     """Lazy star model derived from the raw survey sheet, accounts and staff."""
 
-    def __init__(self, panel: DataFrame, accounts: DataFrame | None = None, staff: DataFrame | None = None):
+    def __init__(
+        self,
+        panel: DataFrame,
+        accounts: DataFrame | None = None,
+        staff: DataFrame | None = None,
+        materialize: bool = False,
+    ):
+        """``materialize=True`` derives every table from one checkpoint of the cleaned,
+        numbered answers (right for jobs that build many tables); otherwise the
+        dimensions stay lazy over the cleaned answers and only the facts need the
+        numbering pass."""
+        self.materialize = materialize
         self.panel = panel
         self.accounts = accounts
         self.staff = staff
@@ -93,9 +104,14 @@ class SurveyModel:
         so the raw sheet is read and cleaned once per model."""
         return self.accepted_with_ids
 
+    @cached_property
+    def source(self) -> DataFrame:
+        """Cleaned answers the dimensions are built from."""
+        return self.base if self.materialize else self.accepted
+
     @cached_property
     def baseline(self) -> DataFrame:
-        return P.baseline_full(self.base)
+        return P.baseline_full(self.source)
 
     def assessment_ids(self) -> DataFrame:
         return self.accepted_with_ids.select("student_id", "survey_number", F.col("assessment_id").cast("long"))
@@ -103,7 +119,7 @@ class SurveyModel:
     # ---- dimensions ------------------------------------------------------
     @cached_property
     def dim_development_level(self) -> DataFrame:
-        names = self.base.select(F.col("development_level").alias("development_level_name")).distinct()
+        names = self.source.select(F.col("development_level").alias("development_level_name")).distinct()
         return number_distinct(names, ["development_level_name"], "development_level_id").select(
             "development_level_id", "development_level_name"
         )
@@ -160,17 +176,17 @@ class SurveyModel:
 
     @cached_property
     def dim_device(self) -> DataFrame:
-        names = self.base.select(F.col("device_access").alias("device_name")).distinct()
+        names = self.source.select(F.col("device_access").alias("device_name")).distinct()
         return number_distinct(names, ["device_name"], "device_type_id").select("device_type_id", "device_name")
 
     @cached_property
     def dim_field(self) -> DataFrame:
-        names = self.base.select("field_of_study").distinct()
+        names = self.source.select("field_of_study").distinct()
         return number_distinct(names, ["field_of_study"], "field_of_study_id").select("field_of_study_id", "field_of_study")
 
     @cached_property
     def _periods(self) -> DataFrame:
-        codes = self.base.select("academic_period", "start_date", "end_date").distinct()
+        codes = self.source.select("academic_period", "start_date", "end_date").distinct()
         year, term = period_parts(F.col("academic_period"))
         codes = codes.withColumns({"period_year": year, "period_term": term})
         return number_distinct(

@@ -26,9 +26,9 @@ from cohortlens.sources.readers import Inputs
 log = logging.getLogger(__name__)
 
 
-def _model(spark: SparkSession, data_dir: str) -> SurveyModel:
+def _model(spark: SparkSession, data_dir: str, materialize: bool = False) -> SurveyModel:
     inp = Inputs(spark, data_dir)
-    return SurveyModel(inp.panel, inp.accounts, inp.staff)
+    return SurveyModel(inp.panel, inp.accounts, inp.staff, materialize)
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,15 +103,15 @@ def metric_catalog(spark, data_dir):
 
 
 def assessment_ids(spark, data_dir):
-    return _model(spark, data_dir).assessment_ids()
+    return _model(spark, data_dir, materialize=True).assessment_ids()
 
 
 def fact_assessment(spark, data_dir):
-    return _model(spark, data_dir).fact_assessment
+    return _model(spark, data_dir, materialize=True).fact_assessment
 
 
 def fact_measure(spark, data_dir):
-    return _model(spark, data_dir).fact_measure
+    return _model(spark, data_dir, materialize=True).fact_measure
 
 
 def dim_user(spark, data_dir):
@@ -127,11 +127,11 @@ def dim_employee(spark, data_dir):
 
 
 def sub_adult(spark, data_dir):
-    return _model(spark, data_dir).sub_adult
+    return _model(spark, data_dir, materialize=True).sub_adult
 
 
 def sub_minor(spark, data_dir):
-    return _model(spark, data_dir).sub_minor
+    return _model(spark, data_dir, materialize=True).sub_minor
 
 
 def fk_resolution(spark, data_dir):
@@ -148,7 +148,7 @@ def _raw_tables(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def dq_counts(spark, data_dir):
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, materialize=True)
     out = None
     from cohortlens.plans.model import MODEL_TABLES
 
@@ -191,13 +191,13 @@ def risk_profile(spark, data_dir, period: str = "2025-1"):
 
 
 def latest_assessment(spark, data_dir, period: str = ALL):
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, materialize=True)
     return PF.latest_assessment(model.accepted_with_ids, period)
 
 
 def latest_field(spark, data_dir):
     model = _model(spark, data_dir)
-    return PF.latest_field(model.dim_user, model.dim_student, model.accepted)
+    return PF.latest_field(model.dim_user, model.dim_student, model.source)
 
 
 DEFAULT_PROFILE_METRICS = ["digital_addiction_score", "wellbeing_percent", "class_attendance_rate", "stress_level"]
@@ -205,7 +205,7 @@ DEFAULT_PROFILE_METRICS = ["digital_addiction_score", "wellbeing_percent", "clas
 
 def metric_profile(spark, data_dir, period: str = ALL, metrics=None):
     metrics = list(metrics or DEFAULT_PROFILE_METRICS)
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, materialize=True)
     latest = PF.latest_assessment(model.accepted_with_ids, period)
     wide = model.assessment_metrics(metrics)
     return latest.join(wide, "assessment_id").select("student_id", *metrics)
@@ -229,7 +229,7 @@ def resolve_entity(spark, data_dir, text: str = "Universi"):
 
 
 def _trend_answers(model: SurveyModel) -> DataFrame:
-    return PF.answer_metrics(model.accepted, list(R.TREND_METRICS.values()))
+    return PF.answer_metrics(model.source, list(R.TREND_METRICS.values()))
 
 
 def trend(spark, data_dir, period: str = "2025-1", risk: str = ALL):
@@ -275,19 +275,19 @@ def uni_trend(spark, data_dir, university_id: int = 1, period="2025-1", risk=ALL
 
 def uni_fields(spark, data_dir, university_id: int = 1, period="2025-1", risk=ALL):
     model = _model(spark, data_dir)
-    accepted = _students_of(model, model.accepted, university_id)
+    accepted = _students_of(model, model.source, university_id)
     return R.field_heatmap(PF.risk_profile(accepted, period), risk)
 
 
 def uni_students(spark, data_dir, university_id: int = 1, period="2025-1", limit=12, zone="all", risk=ALL):
     model = _model(spark, data_dir)
-    accepted = _students_of(model, model.accepted, university_id)
+    accepted = _students_of(model, model.source, university_id)
     return R.uni_students(PF.risk_profile(accepted, period), limit, zone, risk)
 
 
 def report_kpis(spark, data_dir, period="2025-1"):
     model = _model(spark, data_dir)
-    return R.report_kpis(PF.risk_profile(model.accepted, period), _trend_answers(model), period)
+    return R.report_kpis(PF.risk_profile(model.source, period), _trend_answers(model), period)
 
 
 def chart_frame(spark, data_dir, kind: str = "countries", period="2025-1", metric: str = "all"):
@@ -307,11 +307,11 @@ def chart_frame(spark, data_dir, kind: str = "countries", period="2025-1", metri
 
 
 def global_counts(spark, data_dir):
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, materialize=True)
     joined = (
         model.dim_student.select("student_id", "university_id")
         .join(model.dim_university.select("university_id"), "university_id")
-        .join(model.accepted.select("student_id", "survey_number"), "student_id")
+        .join(model.source.select("student_id", "survey_number"), "student_id")
     )
     return joined.agg(
         F.countDistinct("student_id").cast("long").alias("students"),
@@ -321,7 +321,7 @@ def global_counts(spark, data_dir):
 
 
 def summary_counts(spark, data_dir):
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, materialize=True)
     parts = {
         "students": model.row_count("student"),
         "universities": model.row_count("university"),
@@ -404,7 +404,7 @@ def approx_score_quantiles(spark, data_dir):
 
 
 def dropout_features(spark, data_dir, university_id: int | None = None):
-    return S.dropout_features(_model(spark, data_dir), university_id)
+    return S.dropout_features(_model(spark, data_dir, materialize=True), university_id)
 
 
 def feature_row(spark, data_dir):
@@ -463,14 +463,14 @@ def load_survey_model(spark, data_dir, target: str | None = None, mode: str = "r
     from cohortlens.plans import jobs as J
     from cohortlens.session import work_dir
 
-    return J.load_survey_model(_model(spark, data_dir), target or work_dir(spark, "survey-model"), mode)
+    return J.load_survey_model(_model(spark, data_dir, materialize=True), target or work_dir(spark, "survey-model"), mode)
 
 
 def export_model_files(spark, data_dir, folder: str | None = None):
     from cohortlens.plans import jobs as J
     from cohortlens.session import work_dir
 
-    return J.export_model_files(_model(spark, data_dir), folder or work_dir(spark, "model-export"))
+    return J.export_model_files(_model(spark, data_dir, materialize=True), folder or work_dir(spark, "model-export"))
 
 
 def post_load_validation(spark, data_dir, target: str | None = None):
@@ -478,7 +478,7 @@ def post_load_validation(spark, data_dir, target: str | None = None):
     from cohortlens.plans import jobs as J
     from cohortlens.session import work_dir
 
-    model = _model(spark, data_dir)
+    model = _model(spark, data_dir, materialize=True)
     if target is None:
         target = work_dir(spark, "survey-model")
         J.load_survey_model(model, target, "refuse")
@@ -488,7 +488,7 @@ def post_load_validation(spark, data_dir, target: str | None = None):
 def wide_panel_rebuild(spark, data_dir):
     from cohortlens.plans import jobs as J
 
-    return J.wide_panel_rebuild(_model(spark, data_dir).tables())
+    return J.wide_panel_rebuild(_model(spark, data_dir, materialize=True).tables())
 
 
 def batch_report_summary(spark, data_dir, out_dir: str | None = None):
@@ -501,7 +501,7 @@ def batch_report_summary(spark, data_dir, out_dir: str | None = None):
 def dashboard_summary(spark, data_dir):
     from cohortlens.plans import jobs as J
 
-    return J.dashboard_summary(_model(spark, data_dir))
+    return J.dashboard_summary(_model(spark, data_dir, materialize=True))
 
 
 def dashboard_report(spark, data_dir, kind="countries", period="2025-1", risk=ALL, zone="all", limit=12,
@@ -515,7 +515,7 @@ def dashboard_report(spark, data_dir, kind="countries", period="2025-1", risk=AL
 def university_dropout_ranking(spark, data_dir, text: str = "Universi", view: str = "top", limit: int = 10):
     from cohortlens.plans import jobs as J
 
-    return J.university_dropout_ranking(_model(spark, data_dir), text, view, limit).rows
+    return J.university_dropout_ranking(_model(spark, data_dir, materialize=True), text, view, limit).rows
 
 
 def account_append(spark, data_dir, cutoff: str = "2025-01-01 00:00:00"):
