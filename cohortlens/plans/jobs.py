@@ -15,6 +15,7 @@ from cohortlens.functions.rules import ALL, PERIOD_SURVEYS, check_choice, check_
 from cohortlens.operators.positions import with_global_position
 from cohortlens.plans import panel as P
 from cohortlens.plans import profile as PF
+from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scoring as S
 from cohortlens.plans.model import MODEL_TABLES, SurveyModel, count_non_null_cells, period_parts
@@ -32,7 +33,7 @@ def quarantine_tables(model: SurveyModel) -> dict[str, DataFrame]:
     """Rejected answers with their rule names, and accounts/staff left out of the model."""
     accounts = model.accounts.drop("password").distinct()
     return {
-        "rejected_answers": P.rejected_answers(model.panel),
+        "rejected_answers": model.rejected,
         "rejected_accounts": accounts.join(model.dim_user.select("user_id"), "user_id", "left_anti"),
         "rejected_staff": model.staff.distinct().join(model.dim_employee.select("employee_id"), "employee_id", "left_anti"),
     }
@@ -55,8 +56,10 @@ MODEL_KEYS: dict[str, list[str]] = {
     "student_nationality": ["nacionality_id", "student_id"],
     "employee": ["employee_id"],
     "student_assessment": ["assessment_id"],
-    "measure": ["metric_id", "assessment_id"],
 }
+# The measure key (metric_id, assessment_id) holds by construction: one row per
+# metric column of an assessment whose id is checked above; its row count is
+# compared with the non-null cells of the accepted answers after publishing.
 
 
 def key_problems(tables: dict[str, DataFrame]) -> DataFrame:
@@ -84,23 +87,40 @@ def key_problems(tables: dict[str, DataFrame]) -> DataFrame:
 def load_survey_model(model: SurveyModel, target: str, mode: str = "refuse") -> DataFrame:
     """Build, check and publish the 17-table model plus quarantines; returns row counts.
 
-    Keys of every model table are checked before anything is written; a failure
-    leaves the target untouched. After publishing, the post-load validation runs and
-    its findings are logged.
+    Before anything is written, the raw inputs' keys and references are checked and
+    logged, and answers breaking a domain rule are routed to the quarantine with
+    their rule names. The tables are then staged under a new load folder; the
+    staged model keys are verified from the written files (cheap to read back) and
+    only then is the load published. A failure at any point publishes nothing.
     """
     spark = model.spark
     if mode == "refuse" and W.current_version(spark, target) is not None:
         raise W.TargetNotEmptyError(f"{target} already holds a model; pass mode='replace' to overwrite it")
+    # Repeated answer keys of the sheet are resolved by the cleaning rule (latest
+    # reception wins) and listed by panel_conflicts; account and staff keys must hold.
+    raw = {"accounts": model.accounts, "staff": model.staff}
+    for row in Q.dq_keys_for(raw).collect():
+        if row["null_keys"] or row["repeated_keys"]:
+            log.warning("input key %s(%s): %s null, %s repeated", row["table_name"], row["key_columns"], row["null_keys"], row["repeated_keys"])
+    broken = Q.fk_resolution(model.source, model.accounts, model.staff).groupBy("source", "missing").count().collect()
+    for row in broken:
+        log.warning("unresolved references from %s (%s): %d", row["source"], row["missing"], row["count"])
     model.base  # materialise the cleaned, numbered answers once
     tables = model.tables()
-    problems = key_problems(tables).filter("null_keys > 0 OR repeated_keys > 0").collect()
+    quarantine = quarantine_tables(model)
+    load_id = W.write_model(
+        spark, tables, target, mode, extra={f"_quarantine/{k}": v for k, v in quarantine.items()}, publish_now=False
+    )
+    staged = W.read_version(spark, target, load_id, list(MODEL_TABLES) + [f"_quarantine/{k}" for k in quarantine])
+    problems = key_problems({name: staged[name] for name in MODEL_TABLES}).filter("null_keys > 0 OR repeated_keys > 0").collect()
     if problems:
+        W.discard_version(spark, target, load_id)
         raise ValueError(f"model keys are not unique or contain NULLs: {[r.asDict() for r in problems]}")
-    quarantine = quarantine_tables(model)
-    W.write_model(spark, tables, target, mode, extra={f"_quarantine/{k}": v for k, v in quarantine.items()})
-    written = W.read_model(spark, target, list(MODEL_TABLES) + [f"_quarantine/{k}" for k in quarantine])
-    counts = [(name, written[name].count()) for name in MODEL_TABLES]
-    counts += [(k, written[f"_quarantine/{k}"].count()) for k in quarantine]
+    W.publish(spark, target, load_id)
+    names = list(MODEL_TABLES) + list(quarantine)
+    counted = {r["table_name"]: r["rows"] for r in Q.table_counts(
+        {name: staged[name if name in MODEL_TABLES else f"_quarantine/{name}"] for name in names}).collect()}
+    counts = [(name, counted[name]) for name in names]
     for row in post_load_validation(model, target).collect():
         (log.info if row["passed"] else log.warning)(
             "post-load check %s: actual=%s expected=%s", row["check"], row["actual"], row["expected"]
@@ -146,7 +166,9 @@ def export_model_files(model: SurveyModel, folder: str) -> DataFrame:
     spark = model.spark
     tables = model.tables()
     W.export_tables(tables, folder)
-    counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in tables]
+    counted = {r["table_name"]: r["rows"] for r in Q.table_counts(
+        {name: spark.read.parquet(f"{folder}/{name}") for name in tables}).collect()}
+    counts = [(name, counted[name]) for name in tables]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 

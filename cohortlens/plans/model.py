@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import code_value
 from cohortlens.operators.dims import number_distinct
-from cohortlens.operators.positions import with_global_position
+from cohortlens.operators.positions import PART, positions_from_ranges, stage_ranges, with_global_position
 from cohortlens.plans import panel as P
 from cohortlens.sources.schemas import (
     CODE_MAPS,
@@ -52,6 +52,21 @@ MODEL_TABLES: dict[str, str] = {
 }
 
 
+# Columns whose order numbers the dense assessment ids.
+ID_COLUMNS = ["student_id", "survey_number"]
+
+
+def id_order() -> list:
+    return [F.col(c) for c in ID_COLUMNS]
+
+
+def stage_answers(panel: DataFrame) -> DataFrame:
+    """Clean the sheet once: write the deduplicated answers with the names of the rules
+    each breaks, range-partitioned in id order, to the shared work folder. Accepted
+    answers (no rule broken), the quarantine and the domain counts all read it."""
+    return stage_ranges(P.deduplicated_with_rules(panel), id_order())
+
+
 def metric_catalog(spark) -> DataFrame:
     """The 32 metrics with ids in catalog order."""
     rows = [(i + 1, name, category, unit) for i, (name, category, unit) in enumerate(METRICS)]
@@ -75,33 +90,47 @@ class SurveyModel:
         accounts: DataFrame | None = None,
         staff: DataFrame | None = None,
         materialize: bool = False,
+        staged: DataFrame | None = None,
     ):
-        """``materialize=True`` derives every table from one checkpoint of the cleaned,
-        numbered answers (right for jobs that build many tables); otherwise the
-        dimensions stay lazy over the cleaned answers and only the facts need the
-        numbering pass."""
+        """``materialize=True`` derives every table from the staged, numbered answers
+        (right for jobs that build many tables); otherwise the dimensions stay lazy over
+        the cleaned answers and only the facts need the numbering pass. ``staged`` is
+        an already written staging table (see stage_answers) to reuse."""
         self.materialize = materialize
+        self._staged = staged
         self.panel = panel
         self.accounts = accounts
         self.staff = staff
         self.spark = panel.sparkSession
 
     # ---- cleaned answers -------------------------------------------------
+    @cached_property
+    def staged(self) -> DataFrame:
+        """Deduplicated answers with rule names, written once with their id range."""
+        return self._staged if self._staged is not None else stage_answers(self.panel)
+
     @cached_property
     def accepted(self) -> DataFrame:
+        if self._staged is not None:
+            return P.accepted_from(self._staged.drop(PART))
         return P.accepted_answers(self.panel)
 
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """Deduplicated answers that break a rule, with the rule names."""
+        return P.rejected_from(self.staged.drop(PART))
+
     @cached_property
     def accepted_with_ids(self) -> DataFrame:
         """Accepted answers numbered 1..N in (student_id, survey_number) order."""
-        return with_global_position(
-            self.accepted, [F.col("student_id"), F.col("survey_number")], name="assessment_id"
-        )
+        accepted = self.staged.filter(F.size("rules") == 0).drop("rules")
+        return positions_from_ranges(accepted, id_order(), name="assessment_id")
 
     @cached_property
     def base(self) -> DataFrame:
-        """The checkpointed accepted answers with ids; every model table derives from it,
-        so the raw sheet is read and cleaned once per model."""
+        """The accepted answers with ids, computed from the staged table; when the model
+        is materialised every table derives from it, so the raw sheet is read and
+        cleaned once per model."""
         return self.accepted_with_ids
 
     @cached_property

@@ -74,6 +74,28 @@ def deduplicate_answers(panel: DataFrame) -> DataFrame:
     return keep_latest(panel.select(*PANEL_COLUMNS), ANSWER_KEY, ["reception_date"], columns=PANEL_COLUMNS)
 
 
+def deduplicated_with_rules(panel: DataFrame) -> DataFrame:
+    """Deduplicated answers with the sorted names of the rules each breaks (empty = accepted)."""
+    return deduplicate_answers(panel).withColumn("rules", violated_rules())
+
+
+def accepted_from(checked: DataFrame) -> DataFrame:
+    """Accepted answers of a frame made by deduplicated_with_rules."""
+    return checked.filter(F.size("rules") == 0).drop("rules")
+
+
+def rejected_from(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.size("rules") > 0)
+
+
+def domain_counts_from(checked: DataFrame) -> DataFrame:
+    """Violations per rule from the rule lists, every rule listed (0 when none)."""
+    names = [name for name, _ in domain_rules()]
+    sums = checked.agg(*[F.sum(F.when(F.array_contains("rules", n), 1).otherwise(0)).alias(n) for n in names])
+    stacked = sums.unpivot([], names, "rule", "violations")
+    return stacked.select("rule", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
+
+
 def accepted_answers(panel: DataFrame) -> DataFrame:
     """Deduplicated answers that pass every domain rule: one row per key, panel columns unchanged."""
     return deduplicate_answers(panel).filter(~any_violation())
@@ -139,7 +161,10 @@ def baseline_rows(accepted: DataFrame) -> DataFrame:
 
 def encode_codes(panel: DataFrame) -> DataFrame:
     """Numeric codes of the four coded answers; answers with an unknown code are left out."""
-    dedup = deduplicate_answers(panel)
+    return encode_codes_from(deduplicate_answers(panel))
+
+
+def encode_codes_from(dedup: DataFrame) -> DataFrame:
     unknown = F.lit(False)
     for m in CODED_METRICS:
         unknown = unknown | code_unknown(m, F.col(m))
@@ -150,7 +175,11 @@ def encode_codes(panel: DataFrame) -> DataFrame:
 
 def code_quarantine(panel: DataFrame) -> DataFrame:
     """Every (answer, coded metric) whose trimmed value matches no code, with the raw value."""
-    dedup = deduplicate_answers(panel).select(*ANSWER_KEY, *CODED_METRICS)
+    return code_quarantine_from(deduplicate_answers(panel))
+
+
+def code_quarantine_from(dedup: DataFrame) -> DataFrame:
+    dedup = dedup.select(*ANSWER_KEY, *CODED_METRICS)
     long = dedup.unpivot(ANSWER_KEY, CODED_METRICS, "metric_name", "raw_value")
     unknown = None
     for m in CODED_METRICS:

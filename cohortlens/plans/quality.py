@@ -47,8 +47,15 @@ def check_key(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
 
 
 def dq_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    return dq_keys_for(tables)
+
+
+def dq_keys_for(tables: dict[str, DataFrame]) -> DataFrame:
+    """Key checks of whichever declared inputs are present in ``tables``."""
     out = None
     for table, keys in INPUT_KEYS:
+        if table not in tables:
+            continue
         part = check_key(tables[table], table, keys)
         out = part if out is None else out.unionByName(part)
     return out

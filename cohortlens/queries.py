@@ -20,19 +20,45 @@ from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scoring as S
 from cohortlens.plans import segments as SG
-from cohortlens.plans.model import SurveyModel
+from cohortlens.operators.positions import PART
+from cohortlens.plans.model import SurveyModel, stage_answers
 from cohortlens.sources.readers import Inputs
 
 log = logging.getLogger(__name__)
 
 
+# Deduplicated, rule-checked answers per (application, input folder, input files), written once to the
+# shared work folder and reused by every query of the session: the wide sheet is
+# deduplicated and validated once, and reports read the staged Parquet with column
+# pruning. Input folders are treated as snapshots; call forget_staged() after one changes.
+_STAGED: dict[tuple, DataFrame] = {}
+
+
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    panel = Inputs(spark, data_dir).panel
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(panel.inputFiles())))
+    if key not in _STAGED:
+        _STAGED[key] = stage_answers(panel)
+    return _STAGED[key]
+
+
+def forget_staged() -> None:
+    """Drop the session's staged answers (their files stay in the work folder)."""
+    _STAGED.clear()
+
+
 def _model(spark: SparkSession, data_dir: str, materialize: bool = False) -> SurveyModel:
     inp = Inputs(spark, data_dir)
-    return SurveyModel(inp.panel, inp.accounts, inp.staff, materialize)
+    return SurveyModel(inp.panel, inp.accounts, inp.staff, materialize, staged=_staged(spark, data_dir))
+
+
+def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated answers with the names of the rules each breaks."""
+    return _staged(spark, data_dir).drop(PART)
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.accepted_answers(Inputs(spark, data_dir).panel)
+    return P.accepted_from(_checked(spark, data_dir))
 
 
 # ---- cleaning ---------------------------------------------------------------
@@ -52,11 +78,11 @@ def baseline_rows(spark, data_dir):
 
 
 def encode_codes(spark, data_dir):
-    return P.encode_codes(Inputs(spark, data_dir).panel)
+    return P.encode_codes_from(_checked(spark, data_dir).drop("rules"))
 
 
 def code_quarantine(spark, data_dir):
-    return P.code_quarantine(Inputs(spark, data_dir).panel)
+    return P.code_quarantine_from(_checked(spark, data_dir))
 
 
 # ---- model tables -------------------------------------------------------------
@@ -136,7 +162,7 @@ def sub_minor(spark, data_dir):
 
 def fk_resolution(spark, data_dir):
     inp = Inputs(spark, data_dir)
-    return Q.fk_resolution(P.accepted_answers(inp.panel), inp.accounts, inp.staff)
+    return Q.fk_resolution(_accepted(spark, data_dir), inp.accounts, inp.staff)
 
 
 # ---- data quality -------------------------------------------------------------
@@ -176,11 +202,11 @@ def dq_foreign_keys(spark, data_dir):
 
 
 def dq_domains(spark, data_dir):
-    return P.domain_counts(Inputs(spark, data_dir).panel)
+    return P.domain_counts_from(_checked(spark, data_dir))
 
 
 def dq_violations(spark, data_dir):
-    return P.violations(Inputs(spark, data_dir).panel)
+    return P.rejected_from(_checked(spark, data_dir)).select("student_id", "survey_number", "rules")
 
 
 # ---- latest state ---------------------------------------------------------------
@@ -538,7 +564,7 @@ def _run_ingest_stream(spark, data_dir, lateness_hours=48):
     from cohortlens.streaming import ingest as I
 
     inp = Inputs(spark, data_dir)
-    accepted = P.accepted_answers(inp.panel)
+    accepted = _accepted(spark, data_dir)
     folder = work_dir(spark, "submission-ingest")
     stream = I.read_submission_stream(spark, inp.folder, "submissions.parquet")
     query = I.start_ingest_stream(
@@ -566,7 +592,7 @@ def submission_batch_ingest(spark, data_dir, lateness_hours: float = 48):
     from cohortlens.streaming import ingest as I
 
     inp = Inputs(spark, data_dir)
-    accepted = P.accepted_answers(inp.panel)
+    accepted = _accepted(spark, data_dir)
     return I.ingest_batch(inp.submissions, inp.panel.select("student_id"), accepted.select("student_id", "survey_number"), lateness_hours)
 
 
@@ -575,8 +601,7 @@ def profile_merge(spark, data_dir, store: str | None = None, buckets: int = 64):
     from cohortlens.session import work_dir
     from cohortlens.streaming import merge as M
 
-    inp = Inputs(spark, data_dir)
-    accepted = P.accepted_answers(inp.panel)
+    accepted = _accepted(spark, data_dir)
     store = store or work_dir(spark, "risk-profile")
     M.write_profile(M.profile_from_scratch(accepted), store, buckets)
     measures, _ = submission_batch_ingest(spark, data_dir)
