@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import code_value
 from cohortlens.operators.dims import number_distinct
-from cohortlens.operators.positions import PART, positions_from_ranges, stage_ranges, with_global_position
+from cohortlens.operators.positions import with_global_position
 from cohortlens.plans import panel as P
 from cohortlens.sources.schemas import (
     CODE_MAPS,
@@ -60,11 +60,50 @@ def id_order() -> list:
     return [F.col(c) for c in ID_COLUMNS]
 
 
-def stage_answers(panel: DataFrame) -> DataFrame:
-    """Clean the sheet once: write the deduplicated answers with the names of the rules
-    each breaks, range-partitioned in id order, to the shared work folder. Accepted
-    answers (no rule broken), the quarantine and the domain counts all read it."""
-    return stage_ranges(P.deduplicated_with_rules(panel), id_order())
+def stage_answers(panel: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Clean the sheet once: the deduplicated answers with the names of the rules each
+    breaks, written to the shared work folder as a table bucketed (and sorted) by
+    student_id. Reads of it keep that layout, so grouping by student, windows per
+    student and joins on student_id need no further shuffle."""
+    import uuid
+
+    from cohortlens.session import shuffle_partitions, work_dir
+
+    spark = panel.sparkSession
+    n = buckets or shuffle_partitions(spark)
+    name = f"cohortlens_answers_{uuid.uuid4().hex[:12]}"
+    (
+        P.deduplicated_with_rules(panel)
+        .repartition(n, "student_id")
+        .write.bucketBy(n, "student_id")
+        .sortBy("student_id", "survey_number")
+        .option("path", work_dir(spark, "answers"))
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
+def student_offsets(accepted: DataFrame) -> DataFrame:
+    """Per student, how many accepted answers come before its first one in id order.
+
+    The prefix sum runs over one row per student (range partitions + offsets), never
+    over a single task.
+    """
+    per_student = accepted.groupBy("student_id").agg(F.count(F.lit(1)).alias("_n"))
+    cum = with_global_position(per_student, [F.col("student_id")], name="_end", weight=F.col("_n"))
+    return cum.select("student_id", (F.col("_end") - F.col("_n")).alias("_start"))
+
+
+def number_answers(accepted: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
+    """Dense ids 1..N in (student_id, survey_number) order: the student's offset plus the
+    answer's rank within the student."""
+    offsets = offsets if offsets is not None else student_offsets(accepted)
+    within = F.row_number().over(Window.partitionBy("student_id").orderBy("survey_number"))
+    return (
+        accepted.join(offsets, "student_id")
+        .withColumn("assessment_id", (F.col("_start") + within).cast("long"))
+        .drop("_start")
+    )
 
 
 def metric_catalog(spark) -> DataFrame:
@@ -91,13 +130,16 @@ class SurveyModel:
         staff: DataFrame | None = None,
         materialize: bool = False,
         staged: DataFrame | None = None,
+        offsets: DataFrame | None = None,
     ):
         """``materialize=True`` derives every table from the staged, numbered answers
         (right for jobs that build many tables); otherwise the dimensions stay lazy over
         the cleaned answers and only the facts need the numbering pass. ``staged`` is
-        an already written staging table (see stage_answers) to reuse."""
+        an already written staging table (see stage_answers) and ``offsets`` the
+        students' id offsets (see student_offsets), to reuse."""
         self.materialize = materialize
         self._staged = staged
+        self._offsets = offsets
         self.panel = panel
         self.accounts = accounts
         self.staff = staff
@@ -112,31 +154,31 @@ class SurveyModel:
     @cached_property
     def accepted(self) -> DataFrame:
         if self._staged is not None:
-            return P.accepted_from(self._staged.drop(PART))
+            return P.accepted_from(self._staged)
         return P.accepted_answers(self.panel)
 
     @cached_property
     def rejected(self) -> DataFrame:
         """Deduplicated answers that break a rule, with the rule names."""
-        return P.rejected_from(self.staged.drop(PART))
+        return P.rejected_from(self.staged)
 
     @cached_property
     def accepted_with_ids(self) -> DataFrame:
         """Accepted answers numbered 1..N in (student_id, survey_number) order."""
-        accepted = self.staged.filter(F.size("rules") == 0).drop("rules")
-        return positions_from_ranges(accepted, id_order(), name="assessment_id")
+        return number_answers(self.accepted, self._offsets)
 
     @cached_property
     def base(self) -> DataFrame:
-        """The accepted answers with ids, computed from the staged table; when the model
-        is materialised every table derives from it, so the raw sheet is read and
-        cleaned once per model."""
+        """The accepted answers with their ids; the fact tables derive from it."""
         return self.accepted_with_ids
 
     @cached_property
     def source(self) -> DataFrame:
-        """Cleaned answers the dimensions are built from."""
-        return self.base if self.materialize else self.accepted
+        """Cleaned answers the dimensions are built from: the staged table when there is
+        one, else the numbered answers when the model is materialised."""
+        if self._staged is not None or not self.materialize:
+            return self.accepted
+        return self.base
 
     @cached_property
     def baseline(self) -> DataFrame:

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.rules import HIGH, LOW, MEDIUM, dropout_level, recommendation
+from cohortlens.functions.rules import HIGH, LOW, MEDIUM, code_value, dropout_level, recommendation
 from cohortlens.operators.dedup import keep_latest
 from cohortlens.plans.model import SurveyModel
+from cohortlens.sources.schemas import CODE_MAPS
 
 MODEL_METRICS = [
     "internet_access_hours",
@@ -74,27 +75,35 @@ SCORE_COLUMNS = [
 
 
 def dropout_features(model: SurveyModel, university_id: int | None = None) -> DataFrame:
-    """One row per student: latest assessment, eight measures, country indicators and level."""
+    """One row per student: latest assessment, eight measures, country indicators and level.
+
+    The latest assessment and its measures are read from the accepted answers in one
+    grouping by student (the measure fact holds exactly these cells), so no join of
+    the long fact is needed; coded answers are numbers as in the fact.
+    """
     students = model.dim_student
     if university_id is not None:
         students = students.filter(F.col("university_id") == int(university_id))
+    cells = [(code_value(m, F.col(m)) if m in CODE_MAPS else F.col(m)).alias(m) for m in MODEL_METRICS]
+    answers = model.accepted.select("student_id", "survey_number", "urban_rural", "age", "field_of_study", *cells)
     latest = (
-        model.fact_assessment.join(students.select("student_id"), "student_id", "left_semi")
+        answers.join(students.select("student_id"), "student_id", "left_semi")
         .groupBy("student_id")
-        .agg(F.max(F.struct("survey_number", "assessment_id", "urban_rural", "age", "field_of_study_id")).alias("_l"))
+        .agg(F.max(F.struct("survey_number", "urban_rural", "age", "field_of_study", *MODEL_METRICS)).alias("_l"))
         .select("student_id", "_l.*")
     )
-    metrics = model.assessment_metrics(MODEL_METRICS)
+    any_metric = F.lit(False)
+    for m in MODEL_METRICS:
+        any_metric = any_metric | F.col(m).isNotNull()
     countries = model.dim_country.join(
         model.dim_development_level.withColumnRenamed("development_level_id", "development_id"), "development_id", "left"
     ).select("country_id", F.col("country_name").alias("country"), F.col("development_level_name").alias("development_level"))
     indicators = model.dim_country_indicator.select("country_id", "poverty_rate_percent", "internet_infrastructure_index")
     return (
-        latest.join(metrics, "assessment_id")
+        latest.filter(any_metric)
         .join(students, "student_id")
         .join(model.dim_user.select(F.col("user_id").alias("usuario_id"), "user_name"), "usuario_id", "left")
         .join(model.dim_university.select("university_id", F.col("university_name").alias("university")), "university_id", "left")
-        .join(model.dim_field, "field_of_study_id", "left")
         .join(countries, "country_id", "left")
         .join(indicators, "country_id", "left")
         .select(

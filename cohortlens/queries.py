@@ -20,8 +20,7 @@ from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scoring as S
 from cohortlens.plans import segments as SG
-from cohortlens.operators.positions import PART
-from cohortlens.plans.model import SurveyModel, stage_answers
+from cohortlens.plans.model import SurveyModel, stage_answers, student_offsets
 from cohortlens.sources.readers import Inputs
 
 log = logging.getLogger(__name__)
@@ -42,19 +41,34 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return _STAGED[key]
 
 
+_OFFSETS: dict[tuple, DataFrame] = {}
+
+
+def _offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students' id offsets, computed once per session from the staged answers."""
+    staged = _staged(spark, data_dir)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(staged.inputFiles())))
+    if key not in _OFFSETS:
+        _OFFSETS[key] = student_offsets(P.accepted_from(staged))
+    return _OFFSETS[key]
+
+
 def forget_staged() -> None:
     """Drop the session's staged answers (their files stay in the work folder)."""
     _STAGED.clear()
+    _OFFSETS.clear()
 
 
 def _model(spark: SparkSession, data_dir: str, materialize: bool = False) -> SurveyModel:
+    """Model over the session's staged answers; ``materialize`` also prepares the ids."""
     inp = Inputs(spark, data_dir)
-    return SurveyModel(inp.panel, inp.accounts, inp.staff, materialize, staged=_staged(spark, data_dir))
+    offsets = _offsets(spark, data_dir) if materialize else None
+    return SurveyModel(inp.panel, inp.accounts, inp.staff, materialize, staged=_staged(spark, data_dir), offsets=offsets)
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated answers with the names of the rules each breaks."""
-    return _staged(spark, data_dir).drop(PART)
+    return _staged(spark, data_dir)
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,7 +444,7 @@ def approx_score_quantiles(spark, data_dir):
 
 
 def dropout_features(spark, data_dir, university_id: int | None = None):
-    return S.dropout_features(_model(spark, data_dir, materialize=True), university_id)
+    return S.dropout_features(_model(spark, data_dir), university_id)
 
 
 def feature_row(spark, data_dir):
@@ -541,7 +555,7 @@ def dashboard_report(spark, data_dir, kind="countries", period="2025-1", risk=AL
 def university_dropout_ranking(spark, data_dir, text: str = "Universi", view: str = "top", limit: int = 10):
     from cohortlens.plans import jobs as J
 
-    return J.university_dropout_ranking(_model(spark, data_dir, materialize=True), text, view, limit).rows
+    return J.university_dropout_ranking(_model(spark, data_dir), text, view, limit).rows
 
 
 def account_append(spark, data_dir, cutoff: str = "2025-01-01 00:00:00"):
