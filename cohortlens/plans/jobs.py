@@ -145,7 +145,7 @@ def post_load_validation(model: SurveyModel, target: str) -> DataFrame:
     parts.append((
         "measure_cells",
         written["measure"].agg(F.count(F.lit(1)).alias("actual")),
-        count_non_null_cells(model.base).withColumnRenamed("cells", "expected"),
+        count_non_null_cells(model.accepted).withColumnRenamed("cells", "expected"),
     ))
     out = None
     for name, actual, expected in parts:
