@@ -473,7 +473,9 @@ def user_directory(model: SurveyModel, n: int = 3) -> DataFrame:
     admins = users.filter(F.col("user_role") == "administrador")
     students = users.filter(F.col("user_role") == "estudiante").orderBy("user_id").limit(n)
     chosen = admins.unionByName(students)
-    student = model.dim_student.select(F.col("usuario_id").alias("user_id"), "student_id", "university_id", "country_id")
+    student = PF.student_of_account(model.dim_student).join(
+        model.dim_student.select("student_id", "university_id", "country_id"), "student_id"
+    )
     uni = model.dim_university.select("university_id", "university_name")
     country = model.dim_country.select("country_id", "country_name")
     fields = PF.latest_per_student(model.source, ALL, ["field_of_study"]).select("student_id", "field_of_study")

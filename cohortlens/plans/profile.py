@@ -81,10 +81,16 @@ def latest_assessment(answers_with_ids: DataFrame, period: str = ALL) -> DataFra
     return out.select("student_id", "survey_number", F.col("assessment_id").cast("long"))
 
 
+def student_of_account(dim_student: DataFrame) -> DataFrame:
+    """One student per account (user_id): the smallest student_id when several students
+    name the same account, so account-level outputs keep one row per account."""
+    return dim_student.groupBy(F.col("usuario_id").alias("user_id")).agg(F.min("student_id").alias("student_id"))
+
+
 def latest_field(dim_user: DataFrame, dim_student: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every account with its student (if any) and that student's latest field of study."""
     fields = latest_per_student(accepted, ALL, ["field_of_study"]).select("student_id", "field_of_study")
-    students = dim_student.select(F.col("usuario_id").alias("user_id"), "student_id")
+    students = student_of_account(dim_student)
     return (
         dim_user.select("user_id")
         .join(students, "user_id", "left")

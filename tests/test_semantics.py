@@ -119,3 +119,17 @@ def test_resolve_entity_prefers_exact_then_alphabetical(spark):
     assert PF.resolve_entity(df, "COLLEGE").first()["university_id"] == 4
     assert PF.resolve_entity(df, "0%").first()["university_id"] == 4
     assert PF.resolve_entity(df, "nothing").count() == 0
+
+
+def test_an_account_named_by_two_students_keeps_one_row(spark):
+    import os
+
+    from cohortlens import queries as Q
+
+    from .conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    out = Q.latest_field(spark, folder)
+    assert out.count() == out.select("user_id").distinct().count() == Q.dim_user(spark, folder).count()
+    directory = Q.user_directory(spark, folder)
+    assert directory.count() == directory.select("user_id").distinct().count()
