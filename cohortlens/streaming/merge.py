@@ -3,7 +3,8 @@
 The profile is stored as Parquet partitioned by a hash bucket of student_id. A
 merge recomputes only the students whose latest answer changes, and rewrites only
 the buckets holding them (dynamic partition overwrite); every other bucket is left
-untouched. The new bucket contents are checkpointed before the overwrite, because
+untouched. A student who leaves the profile is written as a tombstone row (hidden by
+read_profile), so a bucket whose every student leaves is still rewritten. The new bucket contents are checkpointed before the overwrite, because
 they are computed from the same folder. Re-running a merge with the same input
 recomputes the same rows, so the stored table does not change.
 """
@@ -19,6 +20,7 @@ from cohortlens.plans.panel import baseline_full
 from cohortlens.sources.schemas import ALERT_METRICS, METRIC_IDS
 
 BUCKET = "_bucket"
+DELETED = "_deleted"
 
 
 def bucket_of(student_id, buckets: int):
@@ -27,11 +29,17 @@ def bucket_of(student_id, buckets: int):
 
 def write_profile(profile: DataFrame, path: str, buckets: int = 64) -> None:
     """Initial write of a stored profile, partitioned by student bucket."""
-    profile.withColumn(BUCKET, bucket_of(F.col("student_id"), buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    (
+        profile.withColumn(BUCKET, bucket_of(F.col("student_id"), buckets))
+        .withColumn(DELETED, F.lit(False))
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*PROFILE_COLUMNS)
+    return spark.read.parquet(path).filter(~F.col(DELETED)).select(*PROFILE_COLUMNS)
 
 
 def ingested_answers(measures: DataFrame) -> DataFrame:
@@ -85,10 +93,11 @@ def merge_profile(spark: SparkSession, path: str, accepted: DataFrame, measures:
     touched = changed.select(BUCKET).distinct()
     kept_old = (
         stored.join(touched, BUCKET, "left_semi")
+        .filter(~F.col(DELETED))
         .join(changed.select("student_id"), "student_id", "left_anti")
-        .select(*PROFILE_COLUMNS, BUCKET)
+        .select(*PROFILE_COLUMNS, BUCKET, DELETED)
     )
-    fresh = changed.filter("keep").select(*PROFILE_COLUMNS, BUCKET)
+    fresh = changed.select(*PROFILE_COLUMNS, BUCKET, (~F.col("keep")).alias(DELETED))
     rewritten = kept_old.unionByName(fresh).checkpoint(eager=True)
     n_buckets = rewritten.select(BUCKET).distinct().count()
     (

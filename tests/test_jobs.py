@@ -133,3 +133,19 @@ def test_university_dropout_ranking_not_found_is_an_error(spark, small):
     res = J.university_dropout_ranking(_model(spark, small), "Universi", "mixed", 10)
     assert res.evaluated == sum(res.levels.values())
     assert res.rows.count() <= 10
+
+
+def test_profile_merge_rewrites_a_bucket_that_empties(spark):
+    from decimal import Decimal
+
+    from .panel_rows import answer, panel_frame
+
+    accepted = P.accepted_answers(panel_frame(spark, [answer(1, 1)]))
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/profile"
+    M.write_profile(PF.risk_profile(accepted, "Todos"), store, 1)
+    assert M.read_profile(spark, store).count() == 1
+    # An ingested survey 2 without any of the four alert metrics makes it the latest answer.
+    measures = spark.createDataFrame([(1, 2, 50, 20, Decimal("7.00"))],
+                                     "student_id long, survey_number int, submission_id long, metric_id int, metric_value decimal(12,2)")
+    M.merge_profile(spark, store, accepted, measures, 1)
+    assert M.read_profile(spark, store).count() == 0
