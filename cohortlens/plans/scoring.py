@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import HIGH, LOW, MEDIUM, code_value, dropout_level, recommendation
@@ -190,8 +190,6 @@ def risk_mixed(scored: DataFrame, university_id: int | None = None, limit: int =
     """Up to 4 Alto, 3 Medio and 3 Bajo students in ranking order, then the first ``limit``."""
     if not 1 <= limit <= 100:
         raise ValueError("limit must be within 1..100")
-    from pyspark.sql import Window
-
     quotas = quotas or QUOTAS
     biggest = max(quotas.values())
     rn = F.row_number().over(Window.partitionBy("risk_level").orderBy(*_ranking()))
@@ -208,6 +206,34 @@ def risk_mixed(scored: DataFrame, university_id: int | None = None, limit: int =
     return taken.orderBy(*_ranking()).limit(limit).select(*SCORE_COLUMNS)
 
 
+def risk_mixed_by_institution(scored: DataFrame, limit: int = 10, quotas: dict | None = None) -> DataFrame:
+    """The quota-mixed list of every institution at once: per institution up to 4 Alto,
+    3 Medio and 3 Bajo students in ranking order, then its first ``limit``.
+
+    Both windows are cut by literal bounds, so Spark keeps only the top rows of each
+    (institution, level) per map task before shuffling; an institution holding a large
+    share of all students is reduced early.
+    """
+    if not 1 <= limit <= 100:
+        raise ValueError("limit must be within 1..100")
+    quotas = quotas or QUOTAS
+    quota = None
+    for level, q in quotas.items():
+        quota = F.when(F.col("risk_level") == level, q) if quota is None else quota.when(F.col("risk_level") == level, q)
+    per_level = F.row_number().over(Window.partitionBy("university_id", "risk_level").orderBy(*_ranking()))
+    taken = (
+        scored.withColumn("_rn", per_level)
+        .filter(F.col("_rn") <= max(quotas.values()))
+        .filter(F.col("_rn") <= quota.otherwise(0))
+    )
+    rank = F.row_number().over(Window.partitionBy("university_id").orderBy(*_ranking()))
+    return (
+        taken.withColumn("rank", rank)
+        .filter(F.col("rank") <= limit)
+        .select("university_id", F.col("rank").cast("int"), *SCORE_COLUMNS)
+    )
+
+
 def risk_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("university_id", "university").agg(
         F.count(F.lit(1)).cast("long").alias("students_evaluated"),

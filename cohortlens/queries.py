@@ -467,6 +467,11 @@ def risk_mixed(spark, data_dir, university_id: int | None = None, limit: int = 1
     return S.risk_mixed(_scored(spark, data_dir), university_id, limit)
 
 
+def risk_mixed_by_institution(spark, data_dir, limit: int = 10):
+    """Quota-mixed dropout list (4 high, 3 medium, 3 low) of every institution at once."""
+    return S.risk_mixed_by_institution(_scored(spark, data_dir), limit)
+
+
 def risk_counts(spark, data_dir):
     return S.risk_counts(_scored(spark, data_dir))
 

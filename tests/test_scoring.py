@@ -103,3 +103,12 @@ def test_percent_rank_laws(spark, folder):
     for r in rows:
         by_score.setdefault(r["score"], set()).add(r["pct_rank"])
     assert all(len(v) == 1 for v in by_score.values())
+
+
+def test_mixed_list_of_every_institution_equals_the_single_institution_list(scored):
+    by_inst = S.risk_mixed_by_institution(scored, 10).collect()
+    some = sorted({r["university_id"] for r in by_inst})[:3]
+    for uid in some:
+        single = [r["student_id"] for r in S.risk_mixed(scored, uid, 10).collect()]
+        many = [r["student_id"] for r in sorted((r for r in by_inst if r["university_id"] == uid), key=lambda r: r["rank"])]
+        assert many == single
