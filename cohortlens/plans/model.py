@@ -5,9 +5,9 @@ and account tables, the two student subtypes, a nationality bridge, the
 assessment fact (one row per accepted answer) and the measure fact (one row per
 non-null metric cell of an accepted answer).
 
-Everything is lazy; the accepted answers carrying their dense assessment ids are
-materialised once with a reliable checkpoint, because numbering needs two passes
-over the same partition layout.
+Everything is lazy. The cleaned answers are staged once as a table bucketed by
+student (see stage_answers), so dimensions, the baseline and the numbering of the
+facts all start from the same written data.
 """
 
 from __future__ import annotations

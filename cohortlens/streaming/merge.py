@@ -4,8 +4,9 @@ The profile is stored as Parquet partitioned by a hash bucket of student_id. A
 merge recomputes only the students whose latest answer changes, and rewrites only
 the buckets holding them (dynamic partition overwrite); every other bucket is left
 untouched. A student who leaves the profile is written as a tombstone row (hidden by
-read_profile), so a bucket whose every student leaves is still rewritten. The new bucket contents are checkpointed before the overwrite, because
-they are computed from the same folder. Re-running a merge with the same input
+read_profile), so a bucket whose every student leaves is still rewritten. The new
+bucket contents are checkpointed (reliably, in the shared folder) before the
+overwrite, because they are computed from the same folder. Re-running a merge with the same input
 recomputes the same rows, so the stored table does not change.
 """
 
