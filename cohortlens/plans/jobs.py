@@ -105,18 +105,21 @@ def load_survey_model(model: SurveyModel, target: str, mode: str = "refuse") ->
     broken = Q.fk_resolution(model.source, model.accounts, model.staff).groupBy("source", "missing").count().collect()
     for row in broken:
         log.warning("unresolved references from %s (%s): %d", row["source"], row["missing"], row["count"])
-    model.base  # materialise the cleaned, numbered answers once
+    log.info("input checks done")
     tables = model.tables()
     quarantine = quarantine_tables(model)
+    log.info("model planned")
     load_id = W.write_model(
         spark, tables, target, mode, extra={f"_quarantine/{k}": v for k, v in quarantine.items()}, publish_now=False
     )
+    log.info("load %s written", load_id)
     staged = W.read_version(spark, target, load_id, list(MODEL_TABLES) + [f"_quarantine/{k}" for k in quarantine])
     problems = key_problems({name: staged[name] for name in MODEL_TABLES}).filter("null_keys > 0 OR repeated_keys > 0").collect()
     if problems:
         W.discard_version(spark, target, load_id)
         raise ValueError(f"model keys are not unique or contain NULLs: {[r.asDict() for r in problems]}")
     W.publish(spark, target, load_id)
+    log.info("model keys verified, load published")
     names = list(MODEL_TABLES) + list(quarantine)
     counted = {r["table_name"]: r["rows"] for r in Q.table_counts(
         {name: staged[name if name in MODEL_TABLES else f"_quarantine/{name}"] for name in names}).collect()}
