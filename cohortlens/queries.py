@@ -78,9 +78,17 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- cleaning ---------------------------------------------------------------
 
 
-def panel_scan(spark, data_dir):
-    """Accepted answers: one row per (student, survey), every panel column unchanged."""
-    return _accepted(spark, data_dir)
+def panel_scan(spark, data_dir, quarantine_dir: str | None = None):
+    """Accepted answers: one row per (student, survey), every panel column unchanged.
+
+    The rejected answers, with the names of the rules they break, are written to
+    ``quarantine_dir`` (a new folder under the shared work folder when not given).
+    """
+    from cohortlens.session import work_dir
+
+    checked = _checked(spark, data_dir)
+    P.rejected_from(checked).write.mode("errorifexists").parquet(quarantine_dir or work_dir(spark, "rejected-answers"))
+    return P.accepted_from(checked)
 
 
 def panel_conflicts(spark, data_dir):

@@ -149,3 +149,13 @@ def test_profile_merge_rewrites_a_bucket_that_empties(spark):
                                      "student_id long, survey_number int, submission_id long, metric_id int, metric_value decimal(12,2)")
     M.merge_profile(spark, store, accepted, measures, 1)
     assert M.read_profile(spark, store).count() == 0
+
+
+def test_panel_scan_quarantines_rejected_answers(spark, small):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rejected"
+    accepted = Q.panel_scan(spark, small, quarantine_dir=out)
+    rejected = spark.read.parquet(out)
+    assert rejected.filter(F.size("rules") == 0).count() == 0
+    assert accepted.count() == Q.dq_complete_panel(spark, small).first()["assessments"]
+    assert sorted(map(tuple, rejected.select("student_id", "survey_number", "rules").collect())) == sorted(
+        map(tuple, Q.dq_violations(spark, small).collect()))
