@@ -158,8 +158,15 @@ def fact_assessment(spark, data_dir):
     return _model(spark, data_dir, materialize=True).fact_assessment
 
 
-def fact_measure(spark, data_dir):
-    return _model(spark, data_dir, materialize=True).fact_measure
+def fact_measure(spark, data_dir, out_dir: str | None = None):
+    """The long measure fact, written partitioned by metric_id (to ``out_dir``, or a new
+    folder under the shared work folder) and read back from there."""
+    from cohortlens.session import work_dir
+
+    path = out_dir or work_dir(spark, "measure")
+    _model(spark, data_dir, materialize=True).fact_measure.write.partitionBy("metric_id").parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(F.col("metric_id").cast("int"), "assessment_id", "metric_value")
 
 
 def dim_user(spark, data_dir):
@@ -602,10 +609,15 @@ def _run_ingest_stream(spark, data_dir, lateness_hours=48):
     return I.results_from_log(I.read_ingest_log(spark, f"{folder}/log"))
 
 
-def submission_stream_ingest(spark, data_dir, lateness_hours: float = 48):
+def submission_stream_ingest(spark, data_dir, lateness_hours: float = 48, model_dir: str | None = None):
     """Run the submission stream to completion (available-now trigger) and return the
-    measure rows it ingested."""
+    measure rows it ingested; with ``model_dir`` (a published model) the new
+    assessments and measures are also appended to that model."""
     measures, _ = _run_ingest_stream(spark, data_dir, lateness_hours)
+    if model_dir:
+        from cohortlens.streaming import ingest as I
+
+        I.append_to_model(spark, model_dir, measures, Inputs(spark, data_dir).submissions)
     return measures
 
 
