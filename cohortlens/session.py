@@ -1,15 +1,20 @@
 """Session settings and the shared working folder.
 
 Jobs that must cut lineage or stage output use the folder the cluster names in
-``spark.checkpoint.dir``; nothing is ever written to a machine-local temp folder.
+``spark.checkpoint.dir``. Only a local-mode session without that setting falls
+back to a fresh temp folder of the machine; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -37,6 +42,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if configured:
             spark.sparkContext.setCheckpointDir(configured)
             current = spark.sparkContext.getCheckpointDir()
+    if not current and spark.sparkContext.master.startswith("local"):
+        # Local mode: driver and executors share this machine, so its temp folder is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortlens-"))
+        current = spark.sparkContext.getCheckpointDir()
+        log.warning("spark.checkpoint.dir is not set; using %s for this local session", current)
     if not current:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder (HDFS, object store) "
