@@ -63,14 +63,15 @@ def id_order() -> list:
 def stage_answers(panel: DataFrame, buckets: int | None = None) -> DataFrame:
     """Clean the sheet once: the deduplicated answers with the names of the rules each
     breaks, written to the shared work folder as a table bucketed (and sorted) by
-    student_id. Reads of it keep that layout, so grouping by student, windows per
+    student_id. Without ``buckets`` the count follows the input size (about one bucket
+    per 128 MB, at least the default parallelism, at most the shuffle partitions). Reads of it keep that layout, so grouping by student, windows per
     student and joins on student_id need no further shuffle."""
     import uuid
 
-    from cohortlens.session import shuffle_partitions, work_dir
+    from cohortlens.session import partitions_for, work_dir
 
     spark = panel.sparkSession
-    n = buckets or shuffle_partitions(spark)
+    n = buckets or partitions_for(spark, panel.inputFiles())
     name = f"cohortlens_answers_{uuid.uuid4().hex[:12]}"
     (
         P.deduplicated_with_rules(panel)
