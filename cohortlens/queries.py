@@ -92,18 +92,22 @@ def panel_scan(spark, data_dir, quarantine_dir: str | None = None):
 
 
 def panel_conflicts(spark, data_dir):
+    """Answer keys entered more than once with differing contents, with copy counts and reception range."""
     return P.panel_conflicts(Inputs(spark, data_dir).panel)
 
 
 def baseline_rows(spark, data_dir):
+    """Each student's first accepted answer (lowest survey number): the student-level attributes."""
     return P.baseline_rows(_accepted(spark, data_dir))
 
 
 def encode_codes(spark, data_dir):
+    """The four coded answers as numbers, for answers whose codes are all known."""
     return P.encode_codes_from(_checked(spark, data_dir).drop("rules"))
 
 
 def code_quarantine(spark, data_dir):
+    """Coded answers matching no known code, with the value as stored."""
     return P.code_quarantine_from(_checked(spark, data_dir))
 
 
@@ -111,50 +115,62 @@ def code_quarantine(spark, data_dir):
 
 
 def dim_development_level(spark, data_dir):
+    """Development levels numbered in name order."""
     return _model(spark, data_dir).dim_development_level
 
 
 def dim_country(spark, data_dir):
+    """Countries numbered in name order, with their development level id."""
     return _model(spark, data_dir).dim_country
 
 
 def dim_country_indicator(spark, data_dir):
+    """Country indicators for the indicator year, from each country's lowest-numbered student."""
     return _model(spark, data_dir).dim_country_indicator
 
 
 def dim_university(spark, data_dir):
+    """Institutions keyed by (country, name), numbered in that order."""
     return _model(spark, data_dir).dim_university
 
 
 def dim_device(spark, data_dir):
+    """Device types numbered in name order."""
     return _model(spark, data_dir).dim_device
 
 
 def dim_field(spark, data_dir):
+    """Fields of study numbered in name order."""
     return _model(spark, data_dir).dim_field
 
 
 def dim_period(spark, data_dir):
+    """Academic periods with year, term and dates, numbered chronologically."""
     return _model(spark, data_dir).dim_period
 
 
 def dim_nationality(spark, data_dir):
+    """Nationalities numbered in name order."""
     return _model(spark, data_dir).dim_nationality
 
 
 def bridge_nationality(spark, data_dir):
+    """Student-to-nationality pairs of the model."""
     return _model(spark, data_dir).bridge_nationality
 
 
 def metric_catalog(spark, data_dir):
+    """The 32 survey metrics with id, category and unit."""
     return _model(spark, data_dir).metric_catalog
 
 
 def assessment_ids(spark, data_dir):
+    """Dense assessment ids of the accepted answers in (student, survey) order."""
     return _model(spark, data_dir, materialize=True).assessment_ids()
 
 
 def fact_assessment(spark, data_dir):
+    """Assessment fact: one row per accepted answer with its dimension keys and dates."""
     return _model(spark, data_dir, materialize=True).fact_assessment
 
 
@@ -170,26 +186,32 @@ def fact_measure(spark, data_dir, out_dir: str | None = None):
 
 
 def dim_user(spark, data_dir):
+    """Accounts with a known role and unshared e-mail and user name, without credentials."""
     return _model(spark, data_dir).dim_user
 
 
 def dim_student(spark, data_dir):
+    """Students with an account: gender, institution, country and account id."""
     return _model(spark, data_dir).dim_student
 
 
 def dim_employee(spark, data_dir):
+    """Staff members linked to exactly one account, with a known job role."""
     return _model(spark, data_dir).dim_employee
 
 
 def sub_adult(spark, data_dir):
+    """Students aged 18 or more at their first survey, numbered by student id."""
     return _model(spark, data_dir, materialize=True).sub_adult
 
 
 def sub_minor(spark, data_dir):
+    """Students under 18 at their first survey, numbered by student id."""
     return _model(spark, data_dir, materialize=True).sub_minor
 
 
 def fk_resolution(spark, data_dir):
+    """References between students, accounts and staff that find no parent."""
     inp = Inputs(spark, data_dir)
     return Q.fk_resolution(_accepted(spark, data_dir), inp.accounts, inp.staff)
 
@@ -203,6 +225,7 @@ def _raw_tables(spark, data_dir) -> dict[str, DataFrame]:
 
 
 def dq_counts(spark, data_dir):
+    """Row count of every model table."""
     model = _model(spark, data_dir, materialize=True)
     out = None
     from cohortlens.plans.model import MODEL_TABLES
@@ -214,27 +237,33 @@ def dq_counts(spark, data_dir):
 
 
 def dq_complete_panel(spark, data_dir):
+    """Students, complete six-survey panels, incomplete panels and accepted answers."""
     return Q.dq_complete_panel(_accepted(spark, data_dir))
 
 
 def dq_keys(spark, data_dir):
+    """Null and repeated identifying keys of every raw input."""
     return Q.dq_keys(_raw_tables(spark, data_dir))
 
 
 def dq_unique(spark, data_dir):
+    """Violations of each uniqueness rule the model declares, on the raw inputs."""
     inp = Inputs(spark, data_dir)
     return Q.dq_unique(inp.panel, inp.accounts)
 
 
 def dq_foreign_keys(spark, data_dir):
+    """Orphan values and rows of each reference between raw inputs."""
     return Q.dq_foreign_keys(_raw_tables(spark, data_dir))
 
 
 def dq_domains(spark, data_dir):
+    """Number of deduplicated answers breaking each domain rule."""
     return P.domain_counts_from(_checked(spark, data_dir))
 
 
 def dq_violations(spark, data_dir):
+    """Deduplicated answers breaking at least one rule, with the rule names."""
     return P.rejected_from(_checked(spark, data_dir)).select("student_id", "survey_number", "rules")
 
 
@@ -242,15 +271,18 @@ def dq_violations(spark, data_dir):
 
 
 def risk_profile(spark, data_dir, period: str = "2025-1"):
+    """Latest answer per student in a period with alert flag, alert count and priority score."""
     return PF.risk_profile(_accepted(spark, data_dir), period)
 
 
 def latest_assessment(spark, data_dir, period: str = ALL):
+    """Latest assessment id per student, the period applied before choosing."""
     model = _model(spark, data_dir, materialize=True)
     return PF.latest_assessment(model.accepted_with_ids, period)
 
 
 def latest_field(spark, data_dir):
+    """Every account with its student and that student's latest field of study."""
     model = _model(spark, data_dir)
     return PF.latest_field(model.dim_user, model.dim_student, model.source)
 
@@ -259,6 +291,7 @@ DEFAULT_PROFILE_METRICS = ["digital_addiction_score", "wellbeing_percent", "clas
 
 
 def metric_profile(spark, data_dir, period: str = ALL, metrics=None):
+    """Chosen metrics of each student's latest assessment, one row per student."""
     metrics = list(metrics or DEFAULT_PROFILE_METRICS)
     model = _model(spark, data_dir, materialize=True)
     latest = PF.latest_assessment(model.accepted_with_ids, period)
@@ -267,6 +300,7 @@ def metric_profile(spark, data_dir, period: str = ALL, metrics=None):
 
 
 def pseudonyms(spark, data_dir):
+    """Display label 'EST-' plus the last five digits of the zero-padded student id."""
     return PF.pseudonyms(_accepted(spark, data_dir))
 
 
@@ -277,6 +311,7 @@ def _universities_named(model: SurveyModel) -> DataFrame:
 
 
 def resolve_entity(spark, data_dir, text: str = "Universi"):
+    """The one institution a typed name means: exact match first, then substring."""
     return PF.resolve_entity(_universities_named(_model(spark, data_dir)), text)
 
 
@@ -288,30 +323,37 @@ def _trend_answers(model: SurveyModel) -> DataFrame:
 
 
 def trend(spark, data_dir, period: str = "2025-1", risk: str = ALL):
+    """Mean alert metrics per survey number with a risk label."""
     return R.trend(_trend_answers(_model(spark, data_dir)), period, risk)
 
 
 def trend_delta(spark, data_dir, period: str = ALL):
+    """First-to-last change of the mean addiction and wellbeing."""
     return R.trend_delta(trend(spark, data_dir, period))
 
 
 def country_alerts(spark, data_dir, period="2025-1", min_students=80, min_rate=55, limit=12, risk=ALL):
+    """Countries ranked by the share of students on alert."""
     return R.country_alerts(risk_profile(spark, data_dir, period), min_students, min_rate, limit, risk)
 
 
 def university_priority(spark, data_dir, period="2025-1", min_students=25, limit=12, risk=ALL):
+    """Institutions ranked by the mean priority score of their students."""
     return R.university_priority(risk_profile(spark, data_dir, period), min_students, limit, risk)
 
 
 def field_heatmap(spark, data_dir, period="2025-1", risk=ALL):
+    """Per field, the share of students meeting each alert condition."""
     return R.field_heatmap(risk_profile(spark, data_dir, period), risk)
 
 
 def worst_field(spark, data_dir, period="2025-1"):
+    """The field with the largest combined alert load."""
     return R.worst_field(field_heatmap(spark, data_dir, period))
 
 
 def intervention_matrix(spark, data_dir, period="2025-1", min_students=25, limit=12, zone="all", risk=ALL):
+    """Institutions placed by alert rate and mean wellbeing into intervention zones."""
     return R.intervention_matrix(risk_profile(spark, data_dir, period), min_students, limit, zone, risk)
 
 
@@ -323,29 +365,34 @@ def _students_of(model: SurveyModel, rows: DataFrame, university_id: int) -> Dat
 
 
 def uni_trend(spark, data_dir, university_id: int = 1, period="2025-1", risk=ALL):
+    """Survey trend of the alert metrics for one institution's students."""
     model = _model(spark, data_dir)
     answers = _students_of(model, _trend_answers(model), university_id)
     return R.trend(answers, period, risk)
 
 
 def uni_fields(spark, data_dir, university_id: int = 1, period="2025-1", risk=ALL):
+    """Field heat map for one institution's students."""
     model = _model(spark, data_dir)
     accepted = _students_of(model, model.source, university_id)
     return R.field_heatmap(PF.risk_profile(accepted, period), risk)
 
 
 def uni_students(spark, data_dir, university_id: int = 1, period="2025-1", limit=12, zone="all", risk=ALL):
+    """One institution's top students by priority score, with pseudonym and zone."""
     model = _model(spark, data_dir)
     accepted = _students_of(model, model.source, university_id)
     return R.uni_students(PF.risk_profile(accepted, period), limit, zone, risk)
 
 
 def report_kpis(spark, data_dir, period="2025-1"):
+    """Headline figure of each dashboard report."""
     model = _model(spark, data_dir)
     return R.report_kpis(PF.risk_profile(model.source, period), _trend_answers(model), period)
 
 
 def chart_frame(spark, data_dir, kind: str = "countries", period="2025-1", metric: str = "all"):
+    """A report's rows as chart-ready series (stress on the 0..100 scale, short labels, sizes)."""
     builders = {
         "trend": lambda: trend(spark, data_dir, period),
         "countries": lambda: country_alerts(spark, data_dir, period),
@@ -362,6 +409,7 @@ def chart_frame(spark, data_dir, kind: str = "countries", period="2025-1", metri
 
 
 def global_counts(spark, data_dir):
+    """Students with assessments, their institutions and their assessments."""
     model = _model(spark, data_dir, materialize=True)
     joined = (
         model.dim_student.select("student_id", "university_id")
@@ -376,6 +424,7 @@ def global_counts(spark, data_dir):
 
 
 def summary_counts(spark, data_dir):
+    """Sizes of the student, institution, country, assessment and measure tables."""
     model = _model(spark, data_dir, materialize=True)
     parts = {
         "students": model.row_count("student"),
@@ -395,26 +444,32 @@ def summary_counts(spark, data_dir):
 
 
 def wellbeing_by_period(spark, data_dir):
+    """Mean wellbeing per academic period over every answer."""
     return PR.wellbeing_by_period(_accepted(spark, data_dir))
 
 
 def risk_crosstab(spark, data_dir, cut_mid=15, cut_high=25):
+    """Distinct students per academic period and addiction level."""
     return PR.risk_crosstab(_accepted(spark, data_dir), cut_mid, cut_high)
 
 
 def university_ytd(spark, data_dir, metric="ads_clicked_per_week"):
+    """Year-to-date running total of a metric per institution and month."""
     return PR.university_ytd(_accepted(spark, data_dir), metric)
 
 
 def metric_qtd(spark, data_dir, metric="ads_clicked_per_week"):
+    """Quarter-to-date running total of a metric per institution and day."""
     return PR.metric_qtd(_accepted(spark, data_dir), metric)
 
 
 def metric_mtd(spark, data_dir, metric="ads_clicked_per_week"):
+    """Month-to-date running total of a metric per institution and day."""
     return PR.metric_mtd(_accepted(spark, data_dir), metric)
 
 
 def university_executive_view(spark, data_dir):
+    """Per institution and period means of attendance, productivity, wellbeing and addiction, as a named view."""
     accepted = _accepted(spark, data_dir)
     name = PR.register_views(accepted)
     return spark.table(name)
@@ -440,18 +495,22 @@ def parametric_report(spark, data_dir, country: str | None = None, year: int | N
 
 
 def risk_quartiles(spark, data_dir):
+    """Quartile of every student's priority score over the whole cohort."""
     return SG.risk_quartiles(risk_profile(spark, data_dir, ALL))
 
 
 def risk_percent_rank(spark, data_dir):
+    """Percent rank of every student's priority score over the whole cohort."""
     return SG.risk_percent_rank(risk_profile(spark, data_dir, ALL))
 
 
 def executive_category(spark, data_dir, addiction_cut=25, stress_cut=7, wellbeing_cut=45):
+    """Executive risk category per student with quartile and percent rank."""
     return SG.executive_category(risk_profile(spark, data_dir, ALL), addiction_cut, stress_cut, wellbeing_cut)
 
 
 def approx_score_quantiles(spark, data_dir):
+    """Approximate priority-score quartiles and 90th percentile per country."""
     return SG.approx_score_quantiles(risk_profile(spark, data_dir, ALL))
 
 
@@ -459,10 +518,12 @@ def approx_score_quantiles(spark, data_dir):
 
 
 def dropout_features(spark, data_dir, university_id: int | None = None):
+    """Dropout model input per student: latest answer, eight metrics, country indicators."""
     return S.dropout_features(_model(spark, data_dir), university_id)
 
 
 def feature_row(spark, data_dir):
+    """The fixed 14-column numeric model input per student."""
     return S.encode_features(dropout_features(spark, data_dir))
 
 
@@ -471,14 +532,17 @@ def _scored(spark, data_dir, coefficients=None):
 
 
 def dropout_scores(spark, data_dir, coefficients=None):
+    """Dropout probability, level and recommendation for every student."""
     return S.dropout_scores(_scored(spark, data_dir, coefficients))
 
 
 def risk_top(spark, data_dir, university_id: int | None = None, limit: int = 10):
+    """Highest dropout-risk students, of one institution or all."""
     return S.risk_top(_scored(spark, data_dir), university_id, limit)
 
 
 def risk_mixed(spark, data_dir, university_id: int | None = None, limit: int = 10):
+    """Up to four high, three medium and three low risk students, in ranking order."""
     return S.risk_mixed(_scored(spark, data_dir), university_id, limit)
 
 
@@ -488,10 +552,12 @@ def risk_mixed_by_institution(spark, data_dir, limit: int = 10):
 
 
 def risk_counts(spark, data_dir):
+    """Students evaluated and per risk level, for every institution."""
     return S.risk_counts(_scored(spark, data_dir))
 
 
 def threshold_sweep(spark, data_dir, thresholds=(0.35, 0.5)):
+    """Students a dropout alert would flag at each candidate cut-off."""
     return S.threshold_sweep(_scored(spark, data_dir), thresholds)
 
 
@@ -504,6 +570,7 @@ def fit_dropout(spark, data_dir, model_path: str | None = None):
 
 
 def dropout_model_evaluation(spark, data_dir, model_path: str | None = None, thresholds=(0.35, 0.5)):
+    """AUC, recall and precision of the dropout model on held-out students at each cut-off."""
     from pyspark.ml import PipelineModel
 
     rows = feature_row(spark, data_dir)
@@ -527,6 +594,7 @@ def load_survey_model(spark, data_dir, target: str | None = None, mode: str = "r
 
 
 def export_model_files(spark, data_dir, folder: str | None = None):
+    """Write the 17 model tables as one folder each, replacing an earlier export; returns rows written."""
     from cohortlens.plans import jobs as J
     from cohortlens.session import work_dir
 
@@ -546,12 +614,14 @@ def post_load_validation(spark, data_dir, target: str | None = None):
 
 
 def wide_panel_rebuild(spark, data_dir):
+    """The wide one-row-per-answer table rebuilt from the model tables."""
     from cohortlens.plans import jobs as J
 
     return J.wide_panel_rebuild(_model(spark, data_dir, materialize=True).tables())
 
 
 def batch_report_summary(spark, data_dir, out_dir: str | None = None):
+    """The five fixed reports on every student's latest answer, written as tables plus a JSON summary of their headlines."""
     from cohortlens.plans import jobs as J
     from cohortlens.session import work_dir
 
@@ -559,6 +629,7 @@ def batch_report_summary(spark, data_dir, out_dir: str | None = None):
 
 
 def dashboard_summary(spark, data_dir):
+    """Home dashboard: model sizes, latest means, deltas and eight priority institutions."""
     from cohortlens.plans import jobs as J
 
     return J.dashboard_summary(_model(spark, data_dir, materialize=True))
@@ -573,18 +644,21 @@ def dashboard_report(spark, data_dir, kind="countries", period="2025-1", risk=AL
 
 
 def university_dropout_ranking(spark, data_dir, text: str = "Universi", view: str = "top", limit: int = 10):
+    """Dropout list of the institution a typed name resolves to; unknown names are an error."""
     from cohortlens.plans import jobs as J
 
     return J.university_dropout_ranking(_model(spark, data_dir), text, view, limit).rows
 
 
 def account_append(spark, data_dir, cutoff: str = "2025-01-01 00:00:00"):
+    """Accounts created after a cutoff appended with the next free user ids."""
     from cohortlens.plans import jobs as J
 
     return J.account_append(Inputs(spark, data_dir).accounts, cutoff)
 
 
 def user_directory(spark, data_dir, n: int = 3):
+    """All administrators and the first students with institution, country and latest field."""
     from cohortlens.plans import jobs as J
 
     return J.user_directory(_model(spark, data_dir), n)
@@ -622,6 +696,7 @@ def submission_stream_ingest(spark, data_dir, lateness_hours: float = 48, model_
 
 
 def submission_quarantine(spark, data_dir, lateness_hours: float = 48):
+    """Rejected submissions and rejected answer entries of the stream ingest, with reasons."""
     _, quarantine = _run_ingest_stream(spark, data_dir, lateness_hours)
     return quarantine
 
