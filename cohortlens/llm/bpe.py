@@ -21,9 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The split pattern of the vocabulary; its white space is Unicode's White_Space property.
-SPACE = r"\t-\r \x85\xa0  -     　"
-SPLIT = rf"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"""
+#: The split pattern of the vocabulary.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 8_000_000
 MAX_CACHED = 1_000_000
 NONE = 1 << 30
@@ -113,8 +112,8 @@ class MergeReplay:
                 token[now], after[now], alive[gone] = rank, follows, False
                 becomes[gone] = NONE
                 before[follows[follows >= 0]] = now[follows >= 0]
-                leads = leads[leads >= 0]
                 leads = before[now]
+                leads = leads[leads >= 0]
                 becomes[now] = -1
                 leads = leads[becomes[leads] != -1]
                 becomes[now] = becomes[leads] = NONE
@@ -131,7 +130,7 @@ class TextEncoder:
     A text in which a space stands between white space is split by the pattern as a whole."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.replay, self.split = MergeReplay(ranks), regex.compile(SPLIT)
+        self.replay, self.split = MergeReplay(ranks), regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
 
     def _encode_new(self, pieces: list[str]) -> list[bytes]:
