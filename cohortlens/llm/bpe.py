@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import base64
 import json
+from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -124,23 +126,33 @@ class MergeReplay:
 
 
 class TextEncoder:
-    """Encodes texts, keeping what it learnt about their pieces.
+    """Encodes texts, keeping what it learnt about their words.
 
-    Texts are cut before single spaces, where the split pattern always starts a new word.
-    A text in which a space stands between white space is split by the pattern as a whole."""
+    Texts are cut before single spaces and around single line ends, where the split pattern
+    always starts a new word. A text with longer white space is split by the pattern as a
+    whole. What is kept of pieces and of words starts anew when it grows beyond a limit."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.replay, self.split = MergeReplay(ranks), regex.compile(SPLIT_PATTERN)
+        self.ranks, self.replay, self.split = ranks, MergeReplay(ranks), regex.compile(SPLIT_PATTERN)
+        self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
+    def _split(self, piece: str) -> list[str]:
+        word = piece.rstrip(".,;:!?")
+        if word[word[:1] == " " :].isalpha():  # most pieces: letters, then perhaps a stop
+            return [word, piece[len(word) :]] if len(word) < len(piece) else [word]
+        return self.split.findall(piece)
+
     def _encode_new(self, pieces: list[str]) -> list[bytes]:
-        cut = [[w.encode() for w in self.split.findall(piece)] for piece in pieces]
-        words = list(set().union(*cut))
-        ranks = self.replay.ranks
-        ids = {w: ranks[w].to_bytes(4, "little") for w in words if w in ranks}
-        rest = [w for w in words if w not in ids]
-        ids.update(zip(rest, self.replay.encode(rest)))
-        return [b"".join(map(ids.__getitem__, ws)) for ws in cut]
+        cut = list(map(self._split, pieces))
+        if len(self.words) > MAX_CACHED:
+            self.words.clear()
+        new = list(set(chain.from_iterable(cut)).difference(self.words))
+        utf8 = [w.encode() for w in new]
+        whole = [self.ranks.get(w) for w in utf8]
+        merged = iter(self.replay.encode([w for w, rank in zip(utf8, whole) if rank is None]))
+        self.words.update(zip(new, [next(merged) if rank is None else rank.to_bytes(4, "little") for rank in whole]))
+        return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
     def encode(self, texts: list[str]):
         """Yield the ids of every text as little-endian 32-bit integers, in order."""
@@ -153,17 +165,32 @@ class TextEncoder:
                 block, chars = [], 0
         yield from self._encode_block(block)
 
+    @staticmethod
+    def _cut(text: str) -> list[str]:
+        if "\0" in text or not text:
+            return [text]
+        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace("\n\0\0 ", "\n\0 ").split("\0")
+        return pieces[not pieces[0] : len(pieces) - (not pieces[-1])]
+
     def _encode_block(self, texts: list[str]):
-        cut = [[t] if "\0" in t or not t else t.replace(" ", "\0 ").split("\0") for t in texts]
+        cut = list(map(self._cut, texts))
         if len(self.known) > MAX_CACHED:
             self.known.clear()
-        new = {p for p in set(chain.from_iterable(cut)).difference(self.known) if not p.isspace()}
-        self.known.update(zip(new, self._encode_new(list(new))))
+        new = set(chain.from_iterable(cut)).difference(self.known)
+        new = [p for p in new if p and not p[-1].isspace() and not p[p[0] == " "].isspace()]
+        self.known.update(zip(new, self._encode_new(new)))
+        self.known["\n"] = self._encode_new(["\n"])[0]
         for text, pieces in zip(texts, cut):
             parts = list(map(self.known.get, pieces))
             yield self._encode_new([text])[0] if None in parts else b"".join(parts)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(ranks: Broadcast) -> TextEncoder:
+    """The encoder of this worker process: later tasks go on with the words it knows."""
+    return TextEncoder(ranks.value)
+
+
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     """(doc_id, ids, decoded): the token ids of every whole text, as binary little-endian
     32-bit integers, and the bytes that these ids decode to.
@@ -173,7 +200,7 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))
 
     def run(batches):
-        encoder = TextEncoder(ranks.value)
+        encoder = shared_encoder(ranks)
         tokens = {rank: token for token, rank in ranks.value.items()}
         for batch in batches:
             texts = [t or "" for t in batch["text"]]

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import TextEncoder, read_ranks
+from cohortlens.llm.bpe import read_ranks, shared_encoder
 
 MAX_TOKENS = 1024
 END_OF_TEXT = 2
@@ -65,7 +65,7 @@ def pieces(docs: DataFrame, vocabulary: str, size: int = MAX_TOKENS, end: int =
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def run(batches):
-        encoder, last = TextEncoder(ranks.value), np.array([end], dtype="<u4").tobytes()
+        encoder, last = shared_encoder(ranks), np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
