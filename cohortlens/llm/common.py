@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.session import work_dir
 
 
+MAX_BROADCAST_VALUES = 2_000_000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
@@ -19,3 +23,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, values: Column) -> DataFrame:
+    """Mark a staged table for a broadcast join when it holds at most MAX_BROADCAST_VALUES
+    ``values`` (a count for each row), some tens of megabytes. A larger one is left to a
+    shuffled join."""
+    total = df.agg(F.sum(values)).first()[0] or 0
+    return F.broadcast(df) if total <= MAX_BROADCAST_VALUES else df

@@ -50,14 +50,15 @@ def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def patience_align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
-    """Matching positions of two word lists, both rising."""
-    matched, todo = [], [(0, len(a), 0, len(b))]
+    """Matching positions of two word lists, both rising. Next to an anchor, equal words
+    match even when they are not unique."""
+    matched, todo = [], [(0, len(a), 0, len(b), False, False)]
     while todo:
-        a0, a1, b0, b1 = todo.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
+        a0, a1, b0, b1, after_anchor, before_anchor = todo.pop()
+        while after_anchor and a0 < a1 and b0 < b1 and a[a0] == b[b0]:
             matched.append((a0, b0))
             a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
+        while before_anchor and a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
             a1, b1 = a1 - 1, b1 - 1
             matched.append((a1, b1))
         in_a, in_b = Counter(a[a0:a1]), Counter(b[b0:b1])
@@ -66,7 +67,11 @@ def patience_align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
         if anchors:
             matched += anchors
             edges = [(a0 - 1, b0 - 1), *anchors, (a1, b1)]
-            todo += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if i + 1 < k and j + 1 < m]
+            todo += [
+                (i + 1, k, j + 1, m, after_anchor or n > 0, before_anchor or n < len(anchors))
+                for n, ((i, j), (k, m)) in enumerate(zip(edges, edges[1:]))
+                if i + 1 < k and j + 1 < m
+            ]
     return sorted(matched)
 
 

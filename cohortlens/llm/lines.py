@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from cohortlens.llm.common import staged
+from cohortlens.llm.common import broadcast_if_small, staged
 
 MIN_CHARS = 20
 MAX_PAIRED = 64
@@ -131,6 +131,7 @@ def _powers(base: int, n: int, p: int) -> list[int]:
 def _with_line(placed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of the lines at the places in column ``place``."""
     by_doc = wanted.select("place.doc", "place").distinct().groupBy("doc").agg(F.collect_list("place").alias("places"))
+    by_doc = broadcast_if_small(staged(by_doc, "line-places"), F.size("places"))
     texts = placed.select("doc", "text").join(by_doc, "doc").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
     return texts.select("place", F.element_at("lines", F.col("place.pos") + 1).alias("line")).distinct()
 
@@ -195,7 +196,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     row = F.col("row").withField("text", F.col("new"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("new").cast(docs.schema["n_chars"].dataType))
+    removed = broadcast_if_small(staged(removed_lines(placed, min_chars), "removed-lines"), F.size("gone"))
     return (
-        placed.join(removed_lines(placed, min_chars), "doc", "left").withColumn("new", text)
+        placed.join(removed, "doc", "left").withColumn("new", text)
         .select(row.alias("row"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), F.greatest(F.size("gone"), F.lit(0)).alias("n_removed"))
     )
