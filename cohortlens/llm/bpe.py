@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 8_000_000
-MAX_CACHED = 1_000_000
+BLOCK_CHARS = 3_000_000
+MAX_CACHED = 500_000
 NONE = 1 << 30
 
 
