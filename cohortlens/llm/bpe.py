@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 #: The split pattern of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARS = 3_000_000
-MAX_CACHED = 500_000
+MAX_KNOWN = 1_000_000
 NONE = 1 << 30
 
 
@@ -130,9 +129,11 @@ class TextEncoder:
 
     Texts are cut before single spaces and around single line ends, where the split pattern
     always starts a new word. A text with longer white space is split by the pattern as a
-    whole. What is kept of pieces and of words starts anew when it grows beyond a limit."""
+    whole. Memory is bounded by ``max_known``: the words kept start anew beyond it, and texts
+    are taken in blocks of eight times as many characters."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], max_known: int = MAX_KNOWN):
+        self.max_known = max_known
         self.ranks, self.replay, self.split = ranks, MergeReplay(ranks), regex.compile(SPLIT_PATTERN)
         self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
@@ -145,7 +146,7 @@ class TextEncoder:
 
     def _encode_new(self, pieces: list[str]) -> list[bytes]:
         cut = list(map(self._split, pieces))
-        if len(self.words) > MAX_CACHED:
+        if len(self.words) > self.max_known:
             self.words.clear()
         new = list(set(chain.from_iterable(cut)).difference(self.words))
         utf8 = [w.encode() for w in new]
@@ -160,7 +161,7 @@ class TextEncoder:
         for text in texts:
             block.append(text)
             chars += len(text)
-            if chars >= BLOCK_CHARS:
+            if chars >= 8 * self.max_known:
                 yield from self._encode_block(block)
                 block, chars = [], 0
         yield from self._encode_block(block)
@@ -174,7 +175,7 @@ class TextEncoder:
 
     def _encode_block(self, texts: list[str]):
         cut = list(map(self._cut, texts))
-        if len(self.known) > MAX_CACHED:
+        if len(self.known) > self.max_known:
             self.known.clear()
         new = set(chain.from_iterable(cut)).difference(self.known)
         new = [p for p in new if p and not p[-1].isspace() and not p[p[0] == " "].isspace()]
@@ -186,9 +187,9 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(ranks: Broadcast) -> TextEncoder:
+def shared_encoder(ranks: Broadcast, max_known: int = MAX_KNOWN) -> TextEncoder:
     """The encoder of this worker process: later tasks go on with the words it knows."""
-    return TextEncoder(ranks.value)
+    return TextEncoder(ranks.value, max_known)
 
 
 def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import read_ranks, shared_encoder
+from cohortlens.llm.bpe import MAX_KNOWN, read_ranks, shared_encoder
 
 MAX_TOKENS = 1024
 END_OF_TEXT = 2
@@ -58,14 +58,16 @@ class BestFit:
         return sequence, self.size - space
 
 
-def pieces(docs: DataFrame, vocabulary: str, size: int = MAX_TOKENS, end: int = END_OF_TEXT) -> DataFrame:
+def pieces(
+    docs: DataFrame, vocabulary: str, size: int = MAX_TOKENS, end: int = END_OF_TEXT, max_known: int = MAX_KNOWN
+) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, ids) of every document's pieces, in which
     ``ids`` are little-endian 32-bit token ids. A null text is an empty one: only its end."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
     def run(batches):
-        encoder, last = shared_encoder(ranks), np.array([end], dtype="<u4").tobytes()
+        encoder, last = shared_encoder(ranks, max_known), np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
@@ -104,6 +106,7 @@ def pack(cut: DataFrame, size: int = MAX_TOKENS, max_open: int = MAX_OPEN) -> Da
     return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInPandas(run, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Where every piece of every document lies: one row per piece, without the ids."""
-    return pack(pieces(docs, vocabulary).drop("ids"))
+def packed_documents(docs: DataFrame, vocabulary: str, max_known: int = MAX_KNOWN) -> DataFrame:
+    """Where every piece of every document lies: one row per piece, without the ids. A
+    smaller ``max_known`` trades time for the memory of the encoder's word list."""
+    return pack(pieces(docs, vocabulary, max_known=max_known).drop("ids"))
