@@ -94,7 +94,7 @@ def load_survey_model(model: SurveyModel, target: str, mode: str = "refuse") ->
     only then is the load published. A failure at any point publishes nothing.
     """
     spark = model.spark
-    if mode == "refuse" and W.current_version(spark, target) is not None:
+    if mode == "refuse" and W.holds_data(spark, target):
         raise W.TargetNotEmptyError(f"{target} already holds a model; pass mode='replace' to overwrite it")
     # Repeated answer keys of the sheet are resolved by the cleaning rule (latest
     # reception wins) and listed by panel_conflicts; account and staff keys must hold.

@@ -63,19 +63,19 @@ def id_order() -> list:
 def stage_answers(panel: DataFrame, buckets: int | None = None) -> DataFrame:
     """Clean the sheet once: the deduplicated answers with the names of the rules each
     breaks, written to the shared work folder as a table bucketed (and sorted) by
-    student_id. Without ``buckets`` the count follows the input size (about one bucket
-    per 128 MB, at least the default parallelism, at most the shuffle partitions). Reads of it keep that layout, so grouping by student, windows per
-    student and joins on student_id need no further shuffle."""
+    student_id, by default into as many buckets as there are shuffle partitions. The sheet
+    is shuffled once, by student; removing repeated answers and writing keep that layout,
+    and so do reads: grouping by student, windows per student and joins on student_id need
+    no further shuffle."""
     import uuid
 
-    from cohortlens.session import partitions_for, work_dir
+    from cohortlens.session import shuffle_partitions, work_dir
 
     spark = panel.sparkSession
-    n = buckets or partitions_for(spark, panel.inputFiles())
+    n = buckets or shuffle_partitions(spark)
     name = f"cohortlens_answers_{uuid.uuid4().hex[:12]}"
     (
-        P.deduplicated_with_rules(panel)
-        .repartition(n, "student_id")
+        P.deduplicated_with_rules(panel.repartition(n, "student_id"))
         .write.bucketBy(n, "student_id")
         .sortBy("student_id", "survey_number")
         .option("path", work_dir(spark, "answers"))
@@ -310,7 +310,8 @@ class SurveyModel:
                 "user_id",
                 "email",
                 "user_name",
-                F.date_trunc("second", F.col("created_at")).cast("timestamp_ntz").alias("created_at"),
+                # Whole seconds without passing through the session's time zone.
+                F.expr("created_at - make_dt_interval(0, 0, 0, extract(SECOND FROM created_at) % 1)").alias("created_at"),
                 F.col("role").alias("user_role"),
                 "employee_id",
             )

@@ -8,7 +8,7 @@ filters apply after the limit, so fewer than ``limit`` rows may come back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import (
@@ -243,19 +243,24 @@ def _headline_max(report: DataFrame, name: str, column: str) -> DataFrame:
     )
 
 
+#: Longest chart label, its ellipsis included.
+LABEL_CHARS = 32
+
+
 def chart_frame(report_rows: DataFrame, kind: str, metric: str = "all") -> DataFrame:
     """Chart-ready series of a report: one row per (label, series) point.
 
     Stress is multiplied by ten to share the 0..100 scale of the other metrics,
     ``metric`` picks one series (it never changes which report rows exist),
-    institution labels are shortened, and bubble sizes follow the alert count.
+    long labels end at a whole word, and the size of a bubble is its share, in percent, of
+    the most alerts that any bubble of the chart has.
     """
     check_choice("metric", metric, ["all", "addiction", "wellbeing", "attendance", "stress"])
-    short = F.substring(
-        F.regexp_replace(F.regexp_replace(F.col("_label"), " University", ""), "Institute of Technology", "Inst. Tech"),
-        1,
-        36,
-    )
+    words = F.regexp_extract("_label", rf"^(.{{1,{LABEL_CHARS - 2}}})\s", 1)
+    cut = F.when(words == "", F.left("_label", F.lit(LABEL_CHARS - 1))).otherwise(words)
+    short = F.when(F.length("_label") <= LABEL_CHARS, F.col("_label")).otherwise(F.concat(cut, F.lit("…")))
+    most = F.max("alerts").over(Window.partitionBy())
+    size = F.when(most > 0, F.col("alerts") * 100 / most).otherwise(0).cast("double")
     if kind in ("trend", "uni_trend"):
         series = {"addiction": "addiction", "wellbeing": "wellbeing", "attendance": "attendance", "stress": "stress"}
         chosen = list(series) if metric == "all" else [metric]
@@ -294,14 +299,14 @@ def chart_frame(report_rows: DataFrame, kind: str, metric: str = "all") -> DataF
     if kind == "uni_students":
         return report_rows.select(
             F.col("label"), F.col("field_of_study").alias("series"), F.col("x").cast("double").alias("x"),
-            F.col("y").cast("double").alias("y"), F.greatest(F.col("alerts") * 95, F.lit(90)).cast("double").alias("size"),
+            F.col("y").cast("double").alias("y"), size.alias("size"),
         )
     if kind in ("intervention", "matrix"):
         return report_rows.select(
-            F.col("university").alias("_label"), "risk", "x", "y", "alerts"
+            F.col("university").alias("_label"), "risk", "x", "y", size.alias("size")
         ).select(
-            F.substring(short, 1, 18).alias("label"), F.col("risk").alias("series"), F.col("x").cast("double").alias("x"),
-            F.col("y").cast("double").alias("y"), F.greatest(F.col("alerts") * 10, F.lit(60)).cast("double").alias("size"),
+            short.alias("label"), F.col("risk").alias("series"), F.col("x").cast("double").alias("x"),
+            F.col("y").cast("double").alias("y"), "size",
         )
     raise ValueError(f"unknown report kind {kind!r}")
 

@@ -26,18 +26,20 @@ from cohortlens.sources.readers import Inputs
 log = logging.getLogger(__name__)
 
 
-# Deduplicated, rule-checked answers per (application, input folder, input files), written once to the
+# Deduplicated, rule-checked answers per application and state of the input, written once to the
 # shared work folder and reused by every query of the session: the wide sheet is
 # deduplicated and validated once, and reports read the staged Parquet with column
-# pruning. Input folders are treated as snapshots; call forget_staged() after one changes.
+# pruning. A sheet that was replaced since is staged anew.
 _STAGED: dict[tuple, DataFrame] = {}
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = Inputs(spark, data_dir).panel
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(sorted(panel.inputFiles())))
+    from cohortlens.session import partitions_for, stored_state
+
+    sheet = f"{data_dir.rstrip('/')}/survey_panel.parquet"
+    key = (spark.sparkContext.applicationId, sheet, stored_state(spark, sheet))
     if key not in _STAGED:
-        _STAGED[key] = stage_answers(panel)
+        _STAGED[key] = stage_answers(Inputs(spark, data_dir).panel, partitions_for(spark, sheet))
     return _STAGED[key]
 
 
@@ -476,9 +478,12 @@ def university_executive_view(spark, data_dir):
 
 
 def parametric_report(spark, data_dir, country: str | None = None, year: int | None = None, term: int | None = None, min_attendance=80):
-    """Without a country and term, reports on the country with most answers in the latest term."""
+    """Institutions of one country and term; without any of country, year and term, of the
+    country with most answers in the latest term."""
+    if len({value is None for value in (country, year, term)}) > 1:
+        raise ValueError("give country, year and term together, or none of them")
     view = university_executive_view(spark, data_dir)
-    if country is None or year is None or term is None:
+    if country is None:
         busiest = (
             view.groupBy("country", "period_year", "period_term")
             .agg(F.sum("answers").alias("_n"))
@@ -667,14 +672,14 @@ def user_directory(spark, data_dir, n: int = 3):
 # ---- streaming -----------------------------------------------------------------------
 
 
-def _run_ingest_stream(spark, data_dir, lateness_hours=48):
+def _run_ingest_stream(spark, data_dir, lateness_hours=48, state_dir=None):
     from cohortlens.session import work_dir
     from cohortlens.streaming import ingest as I
 
     inp = Inputs(spark, data_dir)
     accepted = _accepted(spark, data_dir)
-    folder = work_dir(spark, "submission-ingest")
-    stream = I.read_submission_stream(spark, inp.folder, "submissions.parquet")
+    folder = state_dir or work_dir(spark, "submission-ingest")
+    stream = I.read_submission_stream(spark, f"{inp.folder}/submissions.parquet*")
     query = I.start_ingest_stream(
         stream, inp.panel.select("student_id"), accepted.select("student_id", "survey_number"),
         f"{folder}/log", f"{folder}/checkpoint", lateness_hours,
@@ -683,11 +688,14 @@ def _run_ingest_stream(spark, data_dir, lateness_hours=48):
     return I.results_from_log(I.read_ingest_log(spark, f"{folder}/log"))
 
 
-def submission_stream_ingest(spark, data_dir, lateness_hours: float = 48, model_dir: str | None = None):
+def submission_stream_ingest(
+    spark, data_dir, lateness_hours: float = 48, model_dir: str | None = None, state_dir: str | None = None
+):
     """Run the submission stream to completion (available-now trigger) and return the
     measure rows it ingested; with ``model_dir`` (a published model) the new
-    assessments and measures are also appended to that model."""
-    measures, _ = _run_ingest_stream(spark, data_dir, lateness_hours)
+    assessments and measures are also appended to that model. ``state_dir`` keeps the
+    stream's progress and log, so a later run goes on where this one stopped."""
+    measures, _ = _run_ingest_stream(spark, data_dir, lateness_hours, state_dir)
     if model_dir:
         from cohortlens.streaming import ingest as I
 
@@ -711,13 +719,15 @@ def submission_batch_ingest(spark, data_dir, lateness_hours: float = 48):
 
 
 def profile_merge(spark, data_dir, store: str | None = None, buckets: int = 64):
-    """Store the all-period profile, merge the ingested submissions into it, read it back."""
+    """Merge the ingested submissions into the stored all-period profile and read it back;
+    without a ``store``, a new one is written first."""
     from cohortlens.session import work_dir
     from cohortlens.streaming import merge as M
 
     accepted = _accepted(spark, data_dir)
-    store = store or work_dir(spark, "risk-profile")
-    M.write_profile(M.profile_from_scratch(accepted), store, buckets)
+    if store is None:
+        store = work_dir(spark, "risk-profile")
+        M.write_profile(M.profile_from_scratch(accepted), store, buckets)
     measures, _ = submission_batch_ingest(spark, data_dir)
     M.merge_profile(spark, store, accepted, measures, buckets)
     return M.read_profile(spark, store)

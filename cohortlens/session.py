@@ -64,25 +64,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def input_bytes(spark: SparkSession, files) -> int:
-    """Total size in bytes of the given input files (0 when it cannot be read)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        return int(total)
-    except Exception as err:
-        log.warning("could not size inputs: %s", err)
-        return 0
-
-
-def partitions_for(spark: SparkSession, files, target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Partition count for data read from ``files``: about one per ``target_bytes`` of
-    input, at least the default parallelism, at most spark.sql.shuffle.partitions."""
-    upper = shuffle_partitions(spark)
-    lower = min(upper, max(1, spark.sparkContext.defaultParallelism))
-    wanted = -(-input_bytes(spark, files) // target_bytes) if files else upper
-    return int(min(upper, max(lower, wanted)))
+def stored_state(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Length in bytes and time of the last change of a table's file or folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hadoop_path).getLength(), fs.getFileStatus(hadoop_path).getModificationTime()
+
+
+def partitions_for(spark: SparkSession, path: str, target_bytes: int = 128 * 1024 * 1024) -> int:
+    """Partition count for a table: one per ``target_bytes`` of its files, and at least the
+    default parallelism."""
+    length, _ = stored_state(spark, path)
+    return max(1, spark.sparkContext.defaultParallelism, -(-length // target_bytes))

@@ -51,8 +51,9 @@ def ingested_answers(measures: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(accepted: DataFrame, measures: DataFrame) -> DataFrame:
-    """New profile rows of the students whose latest answer is an ingested one.
+def changed_rows(accepted: DataFrame, measures: DataFrame, stored: DataFrame) -> DataFrame:
+    """New profile rows of the students whose latest answer is an ingested one: later than
+    any in the sheet and than the one in the stored profile.
 
     ``keep`` is false when that answer has all four metrics NULL (the student then
     leaves the profile).
@@ -65,7 +66,8 @@ def changed_rows(accepted: DataFrame, measures: DataFrame) -> DataFrame:
     base = baseline_full(accepted).select("student_id", "country", "university")
     rows = (
         newest.join(previous, "student_id", "left")
-        .filter(F.col("_prev_survey").isNull() | (F.col("_n.survey_number") > F.col("_prev_survey")))
+        .join(stored.select("student_id", F.col("survey_number").alias("_stored_survey")), "student_id", "left")
+        .filter(F.col("_n.survey_number") > F.coalesce(F.greatest("_prev_survey", "_stored_survey"), F.lit(0)))
         .join(base, "student_id", "left")
         .select(
             "student_id",
@@ -88,7 +90,7 @@ def merge_profile(spark: SparkSession, path: str, accepted: DataFrame, measures:
     ``buckets`` must be the count the profile was first written with.
     """
     stored = spark.read.parquet(path)
-    changed = changed_rows(accepted, measures)
+    changed = changed_rows(accepted, measures, stored)
     nb = buckets
     changed = changed.withColumn(BUCKET, bucket_of(F.col("student_id"), nb))
     touched = changed.select(BUCKET).distinct()
