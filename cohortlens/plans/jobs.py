@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import ALL, PERIOD_SURVEYS, check_choice, check_range
@@ -21,7 +21,7 @@ from cohortlens.plans import scoring as S
 from cohortlens.plans.model import MODEL_TABLES, SurveyModel, count_non_null_cells, period_parts
 from cohortlens.plans.profile import pivot_measures
 from cohortlens.sources import writers as W
-from cohortlens.sources.schemas import CODE_MAPS, METRIC_NAMES, USER_ROLES
+from cohortlens.sources.schemas import CODE_MAPS, JOB_ROLES, METRIC_NAMES, USER_ROLES
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +29,35 @@ log = logging.getLogger(__name__)
 # ---- load, export, validation -------------------------------------------------------
 
 
+def _broken(rules: dict[str, Column]) -> Column:
+    """Names of the rules whose condition is true."""
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()])).alias("rules")
+
+
 def quarantine_tables(model: SurveyModel) -> dict[str, DataFrame]:
-    """Rejected answers with their rule names, and accounts/staff left out of the model."""
+    """Answers, accounts, staff and students that the model leaves out, with the names of
+    the rules each breaks."""
     accounts = model.accounts.drop("password").distinct()
+    left_out = accounts.join(model.dim_user.select("user_id"), "user_id", "left_anti")
+    for name in ("email", "user_name"):
+        holders = accounts.groupBy(name).agg((F.countDistinct("user_id") > 1).alias(f"{name}_shared"))
+        left_out = left_out.join(holders, name, "left")
+    account_rules = {
+        "role_domain": ~F.coalesce(F.col("role").isin(USER_ROLES), F.lit(False)),
+        "email_unique": F.col("email_shared"), "user_name_unique": F.col("user_name_shared"),
+    }
+    carried = model.users_with_employee.groupBy("employee_id").agg(F.count("*").alias("carriers"))
+    staff = model.staff.distinct().join(model.dim_employee.select("employee_id"), "employee_id", "left_anti").join(carried, "employee_id", "left")
+    staff_rules = {
+        "job_role_domain": ~F.coalesce(F.col("job_role").isin(JOB_ROLES), F.lit(False)),
+        "one_account": F.coalesce("carriers", F.lit(0)) != 1,
+    }
+    students = model.baseline.join(model.dim_student.select("student_id"), "student_id", "left_anti")
     return {
         "rejected_answers": model.rejected,
-        "rejected_accounts": accounts.join(model.dim_user.select("user_id"), "user_id", "left_anti"),
-        "rejected_staff": model.staff.distinct().join(model.dim_employee.select("employee_id"), "employee_id", "left_anti"),
+        "rejected_accounts": left_out.select(*accounts.columns, _broken(account_rules)),
+        "rejected_staff": staff.select(*model.staff.columns, _broken(staff_rules)),
+        "rejected_students": students.select("student_id", "user_id", _broken({"valid_account": F.lit(True)})),
     }
 
 
@@ -120,7 +142,8 @@ def load_survey_model(model: SurveyModel, target: str, mode: str = "refuse") ->
         raise ValueError(f"model keys are not unique or contain NULLs: {[r.asDict() for r in problems]}")
     W.publish(spark, target, load_id)
     log.info("model keys verified, load published")
-    names = list(MODEL_TABLES) + list(quarantine)
+    # Students without an account are no rejected input rows: their answers are loaded.
+    names = list(MODEL_TABLES) + [name for name in quarantine if name != "rejected_students"]
     counted = {r["table_name"]: r["rows"] for r in Q.table_counts(
         {name: staged[name if name in MODEL_TABLES else f"_quarantine/{name}"] for name in names}).collect()}
     counts = [(name, counted[name]) for name in names]
@@ -475,7 +498,11 @@ def user_directory(model: SurveyModel, n: int = 3) -> DataFrame:
     users = model.dim_user
     admins = users.filter(F.col("user_role") == "administrador")
     students = users.filter(F.col("user_role") == "estudiante").orderBy("user_id").limit(n)
-    chosen = admins.unionByName(students)
+    return account_details(model, admins.unionByName(students)).orderBy(F.when(F.col("user_role") == "estudiante", 0).otherwise(1), "user_id")
+
+
+def account_details(model: SurveyModel, users: DataFrame) -> DataFrame:
+    """The given accounts with their student's institution, country and latest field."""
     student = PF.student_of_account(model.dim_student).join(
         model.dim_student.select("student_id", "university_id", "country_id"), "student_id"
     )
@@ -483,10 +510,18 @@ def user_directory(model: SurveyModel, n: int = 3) -> DataFrame:
     country = model.dim_country.select("country_id", "country_name")
     fields = PF.latest_per_student(model.source, ALL, ["field_of_study"]).select("student_id", "field_of_study")
     return (
-        chosen.join(student, "user_id", "left")
+        users.join(student, "user_id", "left")
         .join(uni, "university_id", "left")
         .join(country, "country_id", "left")
         .join(fields, "student_id", "left")
         .select("user_id", "email", "user_name", "user_role", "student_id", "university_name", "country_name", "field_of_study")
-        .orderBy(F.when(F.col("user_role") == "estudiante", 0).otherwise(1), "user_id")
     )
+
+
+def account_profiles(model: SurveyModel, email: str | None = None) -> DataFrame:
+    """Portal profile of every account, or of the one with exactly this ``email``: its details
+    and a display line of institution and field (or country, where there is no field)."""
+    users = model.dim_user if email is None else model.dim_user.filter(F.col("email") == email)
+    filled = lambda name: F.nullif(F.col(name), F.lit(""))
+    line = F.concat_ws(" / ", filled("university_name"), F.coalesce(filled("field_of_study"), filled("country_name")))
+    return account_details(model, users).withColumn("context", F.nullif(line, F.lit("")))

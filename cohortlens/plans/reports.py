@@ -125,13 +125,20 @@ def university_priority(profile: DataFrame, min_students: int = 25, limit: int =
     return _risk_filter(top, risk)
 
 
-def _field_rows(profile: DataFrame) -> DataFrame:
+def alert_load() -> Column:
+    """Sum of a field's four alert percentages."""
+    load = F.col("addiction_pct") + F.col("wellbeing_low_pct") + F.col("attendance_low_pct") + F.col("stress_high_pct")
+    return load.cast("decimal(14,2)")
+
+
+def _field_rows(profile: DataFrame, keys: list[str] = ()) -> DataFrame:
     a, w, t, s = alert_conditions(F.col("addiction"), F.col("wellbeing"), F.col("attendance"), F.col("stress"))
-    counts = profile.groupBy("field_of_study").agg(
+    counts = profile.groupBy(*keys, "field_of_study").agg(
         F.count(F.lit(1)).cast("long").alias("students"),
         *[F.sum(F.when(c, 1).otherwise(0)).alias(f"_{n}") for c, n in ((a, "a"), (w, "w"), (t, "t"), (s, "s"))],
     )
     out = counts.select(
+        *keys,
         "field_of_study",
         "students",
         pct_2dp(F.col("_a"), F.col("students")).alias("addiction_pct"),
@@ -150,11 +157,8 @@ def field_heatmap(profile: DataFrame, risk: str = ALL) -> DataFrame:
 
 
 def worst_field(heatmap: DataFrame) -> DataFrame:
-    load = (
-        F.col("addiction_pct") + F.col("wellbeing_low_pct") + F.col("attendance_low_pct") + F.col("stress_high_pct")
-    ).cast("decimal(14,2)")
     return (
-        heatmap.select("field_of_study", load.alias("load"))
+        heatmap.select("field_of_study", alert_load().alias("load"))
         .orderBy(F.col("load").desc(), F.col("field_of_study").asc())
         .limit(1)
     )
@@ -243,6 +247,25 @@ def _headline_max(report: DataFrame, name: str, column: str) -> DataFrame:
     )
 
 
+def chart_classes(profile: DataFrame, min_country: int = 80, min_university: int = 25) -> DataFrame:
+    """Colour of every country and institution that is large enough to be charted."""
+    rate, wellbeing = F.col("alert_rate"), F.coalesce("wellbeing", dec(0))
+    colours = {
+        "countries": F.when(rate >= 58, "red").otherwise("amber"),
+        "matrix": F.when((rate >= 60) & (wellbeing < 50), "red").when(rate >= 55, "amber").otherwise("blue"),
+    }
+
+    def chart(name: str, keys: list[str], least: int, university: Column) -> DataFrame:
+        rows = _group_rates(profile, keys, [mean_2dp(F.col("wellbeing")).alias("wellbeing")]).filter(F.col("students") >= least)
+        return rows.select(
+            F.lit(name).alias("chart"), "country", university.alias("university"), "students", "alert_rate", "wellbeing",
+            colours[name].alias("colour"),
+        )
+
+    countries = chart("countries", ["country"], min_country, F.lit(None).cast("string"))
+    return countries.unionByName(chart("matrix", ["country", "university"], min_university, F.col("university")))
+
+
 #: Longest chart label, its ellipsis included.
 LABEL_CHARS = 32
 

@@ -143,13 +143,26 @@ def logistic_probability(coefficients: dict[str, float]):
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+KEPT = ["user_name", "university_id", "university", "field_of_study", "country", "survey_number"]
+
+
 def score_students(features: DataFrame, coefficients: dict[str, float] | None = None) -> DataFrame:
     """Probability, level and recommendation for every encodable student (keeps university_id and p)."""
-    coefficients = coefficients or DEFAULT_COEFFICIENTS
-    keep = ["user_name", "university_id", "university", "field_of_study", "country", "survey_number"]
-    rows = encode_features(features, keep)
-    p = logistic_probability(coefficients)
-    scored = rows.withColumn("_p", p)
+    p = logistic_probability(coefficients or DEFAULT_COEFFICIENTS)
+    return _graded(encode_features(features, KEPT).withColumn("_p", p))
+
+
+def score_with_saved_model(features: DataFrame, model_path: str) -> DataFrame:
+    """The same columns, with the probabilities of a pipeline that ``fit_dropout`` saved."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    rows = PipelineModel.load(model_path).transform(encode_features(features, KEPT))
+    return _graded(rows.withColumn("_p", vector_to_array("probability").getItem(1)))
+
+
+def _graded(scored: DataFrame) -> DataFrame:
+    """Rounded probabilities, risk level and recommendation from the probability ``_p``."""
     return scored.select(
         "student_id",
         F.col("user_name").alias("student"),

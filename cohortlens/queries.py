@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.rules import ALL
+from cohortlens.plans import followup as FU
 from cohortlens.plans import panel as P
 from cohortlens.plans import periods as PR
 from cohortlens.plans import profile as PF
@@ -410,6 +411,23 @@ def chart_frame(spark, data_dir, kind: str = "countries", period="2025-1", metri
     return R.chart_frame(builders[kind](), kind, metric)
 
 
+def chart_classes(spark, data_dir, min_country: int = 80, min_university: int = 25):
+    """Colour class of every country and institution on the published charts."""
+    return R.chart_classes(risk_profile(spark, data_dir, ALL), min_country, min_university)
+
+
+def reports_from_stored_model(spark, data_dir, model_dir: str | None = None, period: str = "2025-1"):
+    """The five dashboard reports, in long form, from a published model alone; without
+    ``model_dir``, one is loaded and published first."""
+    from cohortlens.plans import stored as ST
+    from cohortlens.session import work_dir
+
+    if model_dir is None:
+        model_dir = work_dir(spark, "survey-model")
+        load_survey_model(spark, data_dir, model_dir)
+    return ST.stored_reports(ST.read_published(spark, model_dir), period)
+
+
 def global_counts(spark, data_dir):
     """Students with assessments, their institutions and their assessments."""
     model = _model(spark, data_dir, materialize=True)
@@ -574,6 +592,17 @@ def fit_dropout(spark, data_dir, model_path: str | None = None):
     return S.coefficient_rows(spark, fitted)
 
 
+def saved_model_scores(spark, data_dir, model_path: str | None = None):
+    """Dropout scores of every student from a fitted and saved model; without ``model_path``,
+    one is fitted and saved first."""
+    from cohortlens.session import work_dir
+
+    if model_path is None:
+        model_path = work_dir(spark, "dropout-model")
+        fit_dropout(spark, data_dir, model_path)
+    return S.dropout_scores(S.score_with_saved_model(dropout_features(spark, data_dir), model_path))
+
+
 def dropout_model_evaluation(spark, data_dir, model_path: str | None = None, thresholds=(0.35, 0.5)):
     """AUC, recall and precision of the dropout model on held-out students at each cut-off."""
     from pyspark.ml import PipelineModel
@@ -669,6 +698,40 @@ def user_directory(spark, data_dir, n: int = 3):
     return J.user_directory(_model(spark, data_dir), n)
 
 
+def account_profiles(spark, data_dir, email: str | None = None):
+    """Portal profile of every account, or of the one with this e-mail, without credentials."""
+    from cohortlens.plans import jobs as J
+
+    return J.account_profiles(_model(spark, data_dir), email)
+
+
+# ---- follow-up -----------------------------------------------------------------------
+
+
+def alert_history(spark, data_dir):
+    """How often each student was on alert, and whether the alert is new, lasting or over."""
+    return FU.alert_history(_accepted(spark, data_dir))
+
+
+def alert_rule_outcomes(spark, data_dir):
+    """Observed dropout rate of students who met each alert condition and of those who didn't."""
+    return FU.alert_rule_outcomes(_accepted(spark, data_dir), Inputs(spark, data_dir).outcomes)
+
+
+def institution_dashboards(spark, data_dir):
+    """Every institution's own dashboard, all institutions at once."""
+    return FU.institution_dashboards(_accepted(spark, data_dir))
+
+
+def student_action_plan(spark, data_dir, out_dir: str | None = None):
+    """Next action and dropout follow-up for every student, written with a folder for each
+    institution (to ``out_dir``, or a new folder under the shared work folder)."""
+    from cohortlens.session import work_dir
+
+    plan = FU.student_action_plan(risk_profile(spark, data_dir, ALL), dropout_scores(spark, data_dir))
+    return FU.write_action_plan(plan, _model(spark, data_dir).university_lookup, out_dir or work_dir(spark, "action-plan"))
+
+
 # ---- streaming -----------------------------------------------------------------------
 
 

@@ -40,4 +40,15 @@ def test_reports_from_published_model(spark):
     exp_trend = R.trend(PF.answer_metrics(raw, ALERT), "Todos").collect()
     assert got_trend == exp_trend
     assert answers.count() == raw.count()
+
+    # The stored reports in long form hold the same figures, trend and fields over every answer.
+    stored = {(r["report"], r["country"], r["label"], r["measure"]): r["value"] for r in ST.stored_reports(tables).collect()}
+    expected = {
+        ("trend", None, r["label"], m): r[m] for r in R.trend(PF.answer_metrics(model.accepted, ALERT)).collect() for m in R.TREND_METRICS
+    } | {
+        ("fields", None, r["field_of_study"], "students"): r["students"] for r in R.field_heatmap(PF.risk_profile(model.accepted)).collect()
+    } | {
+        ("universities", r["country"], r["university"], "score"): r["score"] for r in R.university_priority(PF.risk_profile(raw)).collect()
+    }
+    assert expected.items() <= stored.items()
     assert answers.filter(F.col("country").isNull()).count() == 0
