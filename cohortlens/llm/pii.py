@@ -62,7 +62,7 @@ def emails(text: str) -> list[Span]:
 def base_spans(text: str) -> list[Span]:
     """The spans of the fixed patterns; kinds may overlap each other."""
     found = emails(text)
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) <= 3 and int(p or 0) <= 255 for part in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(digits := digits_of(m[0])) <= 19 and luhn(digits):
             found.append(("card", *m.span()))
