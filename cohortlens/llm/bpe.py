@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 #: The split pattern of the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_KNOWN = 1_000_000
+#: Ids that a task gathers before it hands documents on.
+OUTPUT_BYTES = 4_000_000
 NONE = 1 << 30
 
 
@@ -204,10 +206,15 @@ def encode_documents(docs: DataFrame, rank_file: str) -> DataFrame:
         encoder = shared_encoder(ranks)
         tokens = {rank: token for token, rank in ranks.value.items()}
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for at, ids in enumerate(encoder.encode(texts)):
+            rows, size = [], 0
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
                 decoded = b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[at : at + 1], "ids": [ids], "decoded": [decoded]})
+                rows.append((doc_id, ids, decoded))
+                size += len(ids)
+                if size >= OUTPUT_BYTES:
+                    yield pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, ids binary, decoded binary")
