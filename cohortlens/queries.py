@@ -732,6 +732,22 @@ def student_action_plan(spark, data_dir, out_dir: str | None = None):
     return FU.write_action_plan(plan, _model(spark, data_dir).university_lookup, out_dir or work_dir(spark, "action-plan"))
 
 
+def metric_correlations(spark, data_dir):
+    """Correlation of every pair of survey metrics, to find habits tied to stress or addiction."""
+    from cohortlens.plans.correlations import metric_correlations
+
+    return metric_correlations(_accepted(spark, data_dir))
+
+
+def missing_surveys(spark, data_dir):
+    """Every survey that a student still lacks in sheet and submissions: rejected or absent."""
+    from cohortlens.plans.gaps import missing_surveys
+
+    inp = Inputs(spark, data_dir)
+    measures, _ = submission_batch_ingest(spark, data_dir)
+    return missing_surveys(inp.panel, _accepted(spark, data_dir), inp.submissions, measures)
+
+
 # ---- streaming -----------------------------------------------------------------------
 
 
