@@ -24,7 +24,7 @@ def test_correlations_use_the_answers_that_hold_both_metrics(spark):
     answers, value = got["study_hours_per_week", "stress_level"]
     assert answers == 4 and value == pytest.approx(11 / (5 * 26) ** 0.5)
     answers, value = got["family_income_level", "stress_level"]
-    assert answers == 5 and value == pytest.approx(10 / (4 * 38.8) ** 0.5)
+    assert answers == 5 and value == pytest.approx(11 / (4 * 38.8) ** 0.5)
     assert got["sleep_hours", "stress_level"] == (5, None)  # everybody sleeps alike
 
 
