@@ -107,6 +107,6 @@ def pack(cut: DataFrame, size: int = MAX_TOKENS, max_open: int = MAX_OPEN) -> Da
 
 
 def packed_documents(docs: DataFrame, vocabulary: str, max_known: int = MAX_KNOWN) -> DataFrame:
-    """Where every piece of every document lies: one row per piece, without the ids. A
-    smaller ``max_known`` trades time for the memory of the encoder's word list."""
-    return pack(pieces(docs, vocabulary, max_known=max_known).drop("ids"))
+    """Every piece of every document with its token ids and its place in the training
+    sequences. A smaller ``max_known`` trades time for the memory of the encoder's word list."""
+    return pack(pieces(docs, vocabulary, max_known=max_known))

@@ -37,7 +37,8 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1024 tokens."""
-    return packed_documents(read_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizers))
+    packed = packed_documents(read_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizers))
+    return packed.drop("ids")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def mask_pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """Every document's tokens and their place in training sequences."""
     # Executors still hold the memory of the earlier stages, so the word list stays small.
     return packed_documents(docs, vocabulary_file("byte_bpe_50k.json"), max_known=250_000)
 

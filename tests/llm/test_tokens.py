@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortlens.llm.bpe import SPLIT_PATTERN, TextEncoder, encoding_digests, read_ranks
 from cohortlens.llm.packing import BestFit, packed_documents
 from cohortlens.llm.queries import vocabulary_file
@@ -67,6 +68,16 @@ def test_pieces_cover_documents_and_fill_sequences(spark):
     assert len(by_sequence) <= sum(r.length for r in rows) / 1024 + 3
 
 
+def test_last_stage_writes_whole_sequences(spark):
+    tokenizer = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    texts = ["", "one short text", "many words " * 1500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect()
+    for n, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == n), dtype="<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_fullest_sequence_closes_first():
     bins = BestFit(size=10, max_open=2)
     assert [bins.place(n) for n in (6, 7, 8, 2, 4, 3)] == [(0, 0), (1, 0), (2, 0), (2, 8), (0, 6), (3, 0)]
