@@ -3,7 +3,9 @@
 A hierarchical k-means tree is fitted on a bounded sample; every vector is then assigned to
 a leaf. A query walks the tree best-bin-first: a priority queue always opens the most
 promising node next, until enough leaves are visited. How many are enough is calibrated on
-the sample: visits widen until the wanted recall against brute force is reached.
+the distinct vectors of the sample: visits widen until the wanted recall against brute force
+is reached. A query whose leaves hold too few vectors for a full answer goes on to further
+leaves, as long as there are any.
 
 Leaves are searched in blocks of bounded size, so a leaf that holds a large share of all
 vectors is spread over many tasks."""
@@ -82,21 +84,26 @@ class KMeansTree:
                 todo += [(child, rows[nearest == k]) for k, child in enumerate(children)]
         return out
 
-    def visit(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves in best-bin-first order."""
+    def visit(self, query: np.ndarray, leaves: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves in best-bin-first order, and more until they hold
+        ``least`` vectors by their ``sizes``. Leaves without vectors are passed over."""
         point = np.append(query / max(np.linalg.norm(query), 1e-300) * self.longest, 0)
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < leaves:
+        queue, found, held = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or held < least):
             _, node = heappop(queue)
-            if not self.children[node]:
+            if not self.children[node] and (sizes is None or sizes[self.leaf[node]]):
                 found.append(self.leaf[node])
+                held += 0 if sizes is None else int(sizes[self.leaf[node]])
             for child in self.children[node]:
                 heappush(queue, (float(((self.centres[child] - point) ** 2).sum()), child))
         return found
 
 
 def calibrated_visits(tree: KMeansTree, sample: np.ndarray, wanted: int, recall: float, queries: int = 200) -> int:
-    """Fewest leaf visits that find ``recall`` of the true neighbours within the sample."""
+    """Fewest leaf visits that find ``recall`` of the true neighbours within the sample.
+    Copies count once: they share a leaf and would make the first visits look sufficient."""
+    sample = np.unique(sample, axis=0)
+    sample = sample[np.random.default_rng(7).permutation(len(sample))]
     leaves = tree.assign(sample)
     found = np.zeros(tree.leaves)
     picked = np.linspace(0, len(sample) - 1, min(queries, len(sample))).astype(int)
@@ -160,15 +167,18 @@ def nearest_neighbours(
     def leaf_of(embeddings: pd.Series) -> pd.Series:
         return pd.Series(shared.value.assign(np.array(embeddings.tolist())))
 
-    @pandas_udf("array<int>")
-    def leaves_of(embeddings: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.visit(e, visits) for e in embeddings])
-
     placed = staged(usable.dropDuplicates(["vec_id"]).withColumn("leaf", leaf_of("embedding")), "vectors")
     # One number for each leaf reaches the driver; the tree bounds how many there are.
-    blocks = [1] * tree.leaves
+    sizes = np.zeros(tree.leaves, dtype=np.int64)
     for leaf, n in placed.groupBy("leaf").count().collect():
-        blocks[leaf] = -(-n // BLOCK)
+        sizes[leaf] = n
+    blocks = np.maximum(1, -(-sizes // BLOCK)).tolist()
+
+    @pandas_udf("array<int>")
+    def leaves_of(embeddings: pd.Series) -> pd.Series:
+        # One more than wanted, for the query itself.
+        return pd.Series([shared.value.visit(e, visits, sizes, wanted + 1) for e in embeddings])
+
     queries = placed.where(query_rule)
     query_blocks = max(1, -(-queries.count() // BLOCK))
     part = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("int")
