@@ -21,6 +21,8 @@ from cohortlens.llm.common import staged
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 KEEP_FROM = 0.5
+#: Distinct words are counted anew in every so many words, as their share falls with length.
+WINDOW = 500
 BLANK = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -36,7 +38,7 @@ RULES = (
     ("long_words", "word_chars / n_words", 9.0, 14.0),
     ("few_plain_words", "1 - n_plain / n_words", 0.3, 0.45),
     ("few_short_words", "1 - n_short / n_words", 0.85, 0.93),
-    ("few_distinct_words", "1 - n_distinct / least(n_words, 500)", 0.7, 0.85),
+    ("few_distinct_words", "1 - n_distinct / n_words", 0.7, 0.85),
 )
 
 
@@ -64,7 +66,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
         sum(len(word) > 1 for word in text.split() if word.isupper()),
         len(plain),
         sum(len(word) <= 3 for word in plain),
-        min(500, len(set(words))),
+        sum(len(set(words[at : at + WINDOW])) for at in range(0, len(words), WINDOW)),
         len(lines),
     )
 

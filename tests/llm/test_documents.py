@@ -126,6 +126,14 @@ def test_quality_counts_and_verdicts(spark):
     assert np.isfinite(fit_posteriors({})).all()
 
 
+def test_distinct_words_count_over_the_whole_text(spark):
+    draw = random.Random(6)
+    varied = " ".join(f"word{n}" for n in range(500))
+    poor = " ".join(draw.choice("abcdefghijklmnopqrst") for _ in range(9500))
+    report = quality_report(frame(spark, [(1, f"{varied} {poor}"), (2, f"{varied} " * 20)])).collect()
+    assert {r.doc_id: r.against_few_distinct_words for r in report} == {1: True, 2: False}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     for result in (near_duplicate_groups(none), drop_near_duplicates(none), drop_repeated_lines(none), quality_report(none), keep_good(none)):
