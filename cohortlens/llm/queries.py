@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm.bpe import encoding_digests
 from cohortlens.llm.common import read_table
@@ -16,6 +18,7 @@ from cohortlens.llm.quality import quality_report
 from cohortlens.llm.secrets import find_secrets
 from cohortlens.llm.simhash import near_duplicate_groups
 from cohortlens.llm.urls import judge_urls
+from cohortlens.llm.vector_codes import compress_vectors
 from cohortlens.llm.vectors import nearest_neighbours
 
 
@@ -74,3 +77,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block, for the URL of every page."""
     return judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's short code and its error, beside the error of all vectors of its label."""
+    found = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    coded = found.codes.select("row.vec_id", "row.label", F.array_join(digits, "").alias("code"), "error")
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
