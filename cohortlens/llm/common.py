@@ -31,3 +31,12 @@ def broadcast_if_small(df: DataFrame, values: Column) -> DataFrame:
     shuffled join."""
     total = df.agg(F.sum(values)).first()[0] or 0
     return F.broadcast(df) if total <= MAX_BROADCAST_VALUES else df
+
+
+def turns_of(messages: DataFrame) -> DataFrame:
+    """(conv_id, turns): every conversation's roles and texts in order, from a row (conv_id,
+    turn, role, text) for each turn. Turns without a number come first; those with the same
+    number are ordered by role, then text. A null role or text becomes empty."""
+    filled = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
+    ordered = F.sort_array(F.collect_list(F.struct("turn", *filled)))
+    return messages.groupBy("conv_id").agg(F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias("turns"))
