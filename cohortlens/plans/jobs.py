@@ -18,7 +18,7 @@ from cohortlens.plans import profile as PF
 from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scoring as S
-from cohortlens.plans.model import MODEL_TABLES, SurveyModel, count_non_null_cells, period_parts
+from cohortlens.plans.model import MODEL_TABLES, SHEET, SurveyModel, count_non_null_cells, period_parts
 from cohortlens.plans.profile import pivot_measures
 from cohortlens.sources import writers as W
 from cohortlens.sources.schemas import CODE_MAPS, JOB_ROLES, METRIC_NAMES, USER_ROLES
@@ -132,7 +132,8 @@ def load_survey_model(model: SurveyModel, target: str, mode: str = "refuse") ->
     quarantine = quarantine_tables(model)
     log.info("model planned")
     load_id = W.write_model(
-        spark, tables, target, mode, extra={f"_quarantine/{k}": v for k, v in quarantine.items()}, publish_now=False
+        spark, tables, target, mode,
+        extra={f"_quarantine/{k}": v for k, v in quarantine.items()} | {SHEET: model.staged}, publish_now=False,
     )
     log.info("load %s written", load_id)
     staged = W.read_version(spark, target, load_id, list(MODEL_TABLES) + [f"_quarantine/{k}" for k in quarantine])

@@ -50,6 +50,9 @@ MODEL_TABLES: dict[str, str] = {
     "student_assessment": "fact_assessment",
     "measure": "fact_measure",
 }
+# The deduplicated answers as they stood in the sheet, with the rules each breaks. A stored
+# model keeps them, so that later deliveries can be compared with them.
+SHEET = "survey_answer"
 
 
 # Columns whose order numbers the dense assessment ids.
@@ -121,6 +124,44 @@ def period_parts(code) -> tuple:
     )
 
 
+def assessment_rows(numbered: DataFrame, devices: DataFrame, periods: DataFrame, fields: DataFrame) -> DataFrame:
+    """The assessment fact of answers with an assessment_id. ``periods`` has the sheet's
+    academic_period code or the year and term that make it up."""
+    if "academic_period" not in periods.columns:
+        periods = periods.withColumn("academic_period", F.concat_ws("-", "period_year", "period_term"))
+    return (
+        numbered.join(devices.withColumnRenamed("device_name", "device_access"), "device_access", "left")
+        .join(periods.select("academic_period", "start_date", "end_date", "academic_period_id"), ["academic_period", "start_date", "end_date"], "left")
+        .join(fields, "field_of_study", "left")
+        .select(
+            F.col("assessment_id").cast("long"),
+            F.col("survey_number").cast("smallint"),
+            "urban_rural",
+            "education_level",
+            "sent_date",
+            "reception_date",
+            "parents_divorced",
+            F.col("age").cast("smallint"),
+            "device_type_id",
+            "academic_period_id",
+            "field_of_study_id",
+            "student_id",
+        )
+    )
+
+
+def measure_rows(numbered: DataFrame) -> DataFrame:
+    """Wide -> long: one (metric_id, assessment_id, metric_value) per non-null cell of answers
+    with an assessment_id."""
+    cells = [
+        (code_value(m, F.col(m)) if m in CODE_MAPS else F.col(m).cast("decimal(12,2)")).alias(str(i + 1))
+        for i, m in enumerate(METRIC_NAMES)
+    ]
+    wide = numbered.select(F.col("assessment_id").cast("long"), *cells)
+    long = wide.unpivot(["assessment_id"], [str(i + 1) for i in range(len(METRIC_NAMES))], "metric_id", "metric_value")
+    return long.filter(F.col("metric_value").isNotNull()).select(F.col("metric_id").cast("int"), "assessment_id", "metric_value")
+
+
 class SurveyModel:
     """Lazy star model derived from the raw survey sheet, accounts and staff."""
 
@@ -364,40 +405,11 @@ class SurveyModel:
     # ---- facts -----------------------------------------------------------
     @cached_property
     def fact_assessment(self) -> DataFrame:
-        devices = self.dim_device.withColumnRenamed("device_name", "device_access")
-        periods = self._periods.select("academic_period", "start_date", "end_date", "academic_period_id")
-        return (
-            self.accepted_with_ids.join(devices, "device_access", "left")
-            .join(periods, ["academic_period", "start_date", "end_date"], "left")
-            .join(self.dim_field, "field_of_study", "left")
-            .select(
-                F.col("assessment_id").cast("long"),
-                F.col("survey_number").cast("smallint"),
-                "urban_rural",
-                "education_level",
-                "sent_date",
-                "reception_date",
-                "parents_divorced",
-                F.col("age").cast("smallint"),
-                "device_type_id",
-                "academic_period_id",
-                "field_of_study_id",
-                "student_id",
-            )
-        )
+        return assessment_rows(self.accepted_with_ids, self.dim_device, self._periods, self.dim_field)
 
     @cached_property
     def fact_measure(self) -> DataFrame:
-        """Wide -> long: one (metric_id, assessment_id, metric_value) per non-null cell."""
-        cells = [
-            (code_value(m, F.col(m)) if m in CODE_MAPS else F.col(m).cast("decimal(12,2)")).alias(str(i + 1))
-            for i, m in enumerate(METRIC_NAMES)
-        ]
-        wide = self.accepted_with_ids.select(F.col("assessment_id").cast("long"), *cells)
-        long = wide.unpivot(["assessment_id"], [str(i + 1) for i in range(len(METRIC_NAMES))], "metric_id", "metric_value")
-        return long.filter(F.col("metric_value").isNotNull()).select(
-            F.col("metric_id").cast("int"), "assessment_id", "metric_value"
-        )
+        return measure_rows(self.accepted_with_ids)
 
     def assessment_metrics(self, metrics) -> DataFrame:
         """(assessment_id, chosen metrics) for every assessment holding at least one of

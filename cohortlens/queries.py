@@ -627,6 +627,22 @@ def load_survey_model(spark, data_dir, target: str | None = None, mode: str = "r
     return J.load_survey_model(_model(spark, data_dir, materialize=True), target or work_dir(spark, "survey-model"), mode)
 
 
+def survey_delivery_merge(spark, data_dir, cutoff: str = "2025-01-01", target: str | None = None):
+    """Merge the answers received from ``cutoff`` on into a stored model and return all its
+    assessments with the change to each. Without a ``target``, the earlier answers are first
+    stored as one."""
+    from cohortlens.plans import delivery as D
+    from cohortlens.session import work_dir
+
+    sheet = Inputs(spark, data_dir).panel
+    later = F.coalesce(F.col("reception_date") >= F.lit(cutoff).cast("date"), F.lit(False))
+    if target is None:
+        target = work_dir(spark, "survey-model")
+        earlier = sheet.where(~later)
+        D.store_answers(SurveyModel(earlier, staged=stage_answers(earlier)), target)
+    return D.merge_delivery(spark, target, sheet.where(later))
+
+
 def export_model_files(spark, data_dir, folder: str | None = None):
     """Write the 17 model tables as one folder each, replacing an earlier export; returns rows written."""
     from cohortlens.plans import jobs as J
@@ -751,41 +767,33 @@ def missing_surveys(spark, data_dir):
 # ---- streaming -----------------------------------------------------------------------
 
 
-def _run_ingest_stream(spark, data_dir, lateness_hours=48, state_dir=None):
+def submission_stream_ingest(
+    spark, data_dir, lateness_hours: float = 48, model_dir: str | None = None, state_dir: str | None = None
+):
+    """Run the submission stream until all that has arrived is stored in the model in
+    ``model_dir``, and return the measure rows that the model has from submissions. Without a
+    ``model_dir``, the answers of the sheet are first stored as one. ``state_dir`` keeps the
+    stream's progress, so a later run goes on where this one stopped."""
+    from cohortlens.plans import delivery as D
     from cohortlens.session import work_dir
     from cohortlens.streaming import ingest as I
 
     inp = Inputs(spark, data_dir)
-    accepted = _accepted(spark, data_dir)
-    folder = state_dir or work_dir(spark, "submission-ingest")
+    if model_dir is None:
+        model_dir = work_dir(spark, "survey-model")
+        D.store_answers(_model(spark, data_dir, materialize=True), model_dir)
     stream = I.read_submission_stream(spark, f"{inp.folder}/submissions.parquet*")
-    query = I.start_ingest_stream(
-        stream, inp.panel.select("student_id"), accepted.select("student_id", "survey_number"),
-        f"{folder}/log", f"{folder}/checkpoint", lateness_hours,
-    )
-    query.awaitTermination()
-    return I.results_from_log(I.read_ingest_log(spark, f"{folder}/log"))
-
-
-def submission_stream_ingest(
-    spark, data_dir, lateness_hours: float = 48, model_dir: str | None = None, state_dir: str | None = None
-):
-    """Run the submission stream to completion (available-now trigger) and return the
-    measure rows it ingested; with ``model_dir`` (a published model) the new
-    assessments and measures are also appended to that model. ``state_dir`` keeps the
-    stream's progress and log, so a later run goes on where this one stopped."""
-    measures, _ = _run_ingest_stream(spark, data_dir, lateness_hours, state_dir)
-    if model_dir:
-        from cohortlens.streaming import ingest as I
-
-        I.append_to_model(spark, model_dir, measures, Inputs(spark, data_dir).submissions)
-    return measures
+    keys = _accepted(spark, data_dir).select("student_id", "survey_number")
+    for query in I.start_ingest_stream(
+        stream, inp.panel.select("student_id"), keys, model_dir, state_dir or work_dir(spark, "submission-stream"), lateness_hours
+    ):
+        query.awaitTermination()
+    return I.stored_results(spark, model_dir)[0]
 
 
 def submission_quarantine(spark, data_dir, lateness_hours: float = 48):
-    """Rejected submissions and rejected answer entries of the stream ingest, with reasons."""
-    _, quarantine = _run_ingest_stream(spark, data_dir, lateness_hours)
-    return quarantine
+    """Rejected submissions and rejected answer entries, with reasons."""
+    return submission_batch_ingest(spark, data_dir, lateness_hours)[1]
 
 
 def submission_batch_ingest(spark, data_dir, lateness_hours: float = 48):

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 MANIFESTS = "_manifests"
 PUBLISHED = "_published"
 PARTITIONING = {"measure": ["metric_id"]}
+#: Note of a survey model: the largest assessment id ever given out. Answers may leave the
+#: model, their ids don't come back.
+LAST_ID = "last_assessment_id"
 
 
 class StaleVersionError(RuntimeError):
@@ -77,13 +82,26 @@ def read_table(spark: SparkSession, target: str, load_id: str, name: str, manife
     paths = (manifest or read_manifest(spark, target, load_id)).tables.get(name)
     if paths is None:
         return spark.read.parquet(f"{target}/v={load_id}/{name}")
-    # Version folders look like partitions of a column v where a table has no partitions.
-    return spark.read.option("basePath", target).parquet(*[f"{target}/{p}" for p in paths]).drop("v")
+    by_root: dict[str, list[str]] = {}
+    for path in paths:
+        root = f"{target}/{path[: path.index(f'/{name}') + 1 + len(name)]}"
+        by_root.setdefault(root, []).append(f"{target}/{path}")
+    return reduce(DataFrame.unionByName, [spark.read.option("basePath", root).parquet(*found) for root, found in by_root.items()])
 
 
-def holds_table(spark: SparkSession, target: str, load_id: str, name: str) -> bool:
-    fs, path = hadoop_path(spark, f"{target}/v={load_id}/{name}")
-    return name in read_manifest(spark, target, load_id).tables or fs.exists(path)
+def _own_tables(spark: SparkSession, target: str, load_id: str) -> dict[str, list[str]]:
+    """The tables in a version's own folder. Names with a slash are one folder deeper, in
+    folders that begin with an underscore."""
+    fs, folder = hadoop_path(spark, f"{target}/v={load_id}")
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    for name in [n for n in names if n.startswith("_")]:
+        names.remove(name)
+        names += [f"{name}/{s.getPath().getName()}" for s in fs.listStatus(hadoop_path(spark, f"{target}/v={load_id}/{name}")[1])]
+    return {name: [f"v={load_id}/{name}"] for name in names}
+
+
+def table_names(spark: SparkSession, target: str, load_id: str) -> set[str]:
+    return {*_own_tables(spark, target, load_id), *read_manifest(spark, target, load_id).tables}
 
 
 def publish(spark: SparkSession, target: str, load_id: str) -> None:
@@ -102,34 +120,30 @@ def change_tables(spark: SparkSession, target: str, changes: dict[str, TableChan
         raise FileNotFoundError(f"no model has been published in {target}")
     before = read_manifest(spark, target, base)
     load_id = new_load_id()
-    fs, root = hadoop_path(spark, target)
-    prefix = unquote(fs.makeQualified(root).toUri().toString()).rstrip("/") + "/"
-    relative = lambda uri: unquote(uri).split(prefix, 1)[-1]
-    fs_base, base_folder = hadoop_path(spark, f"{target}/v={base}")
-    own = {s.getPath().getName(): f"v={base}/{s.getPath().getName()}" for s in fs_base.listStatus(base_folder)} if fs_base.exists(base_folder) else {}
-    tables = {name: [path] for name, path in own.items() if name not in before.tables} | before.tables
+    relative = lambda uri: "v=" + unquote(uri).rsplit("/v=", 1)[1]
+    tables = _own_tables(spark, target, base) | before.tables
+    writers = []
     for name, change in changes.items():
         kept, rows = tables.get(name, []), change.added
         if kept and change.gone is not None:
             stored = read_table(spark, target, base, name, before)
             files = {relative(uri) for uri in stored.inputFiles()}
             keys = change.gone.columns
-            holding = stored.select(*keys, F.col("_metadata.file_path").alias("_file")).join(change.gone, keys, "left_semi")
+            holding = stored.select(*keys, F.input_file_name().alias("_file")).join(change.gone, keys, "left_semi")
             touched = {relative(r["_file"]) for r in holding.select("_file").distinct().collect()}
             if touched:
                 old = read_table(spark, target, base, name, Manifest({name: sorted(touched)}))
                 rows = old.join(change.gone, keys, "left_anti").select(*rows.columns).unionByName(rows)
                 kept = sorted(files - touched)
-        writer = rows.write
-        if name in PARTITIONING:
-            writer = writer.partitionBy(*PARTITIONING[name])
-        writer.parquet(f"{target}/v={load_id}/{name}")
+        writers.append((rows.write.partitionBy(*PARTITIONING.get(name, [])), f"{target}/v={load_id}/{name}"))
         tables[name] = [*kept, f"v={load_id}/{name}"]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda task: task[0].parquet(task[1]), writers))
     manifest = Manifest(tables, before.notes | (notes or {}))
     fs, path = hadoop_path(spark, f"{target}/{MANIFESTS}/{load_id}.json")
-    with_text = fs.create(path, False)
-    with_text.write(bytearray(json.dumps(vars(manifest)).encode()))
-    with_text.close()
+    out = fs.create(path, False)
+    out.write(bytearray(json.dumps(vars(manifest)).encode()))
+    out.close()
     if current_version(spark, target) != base:
         raise StaleVersionError(f"{target} changed while version {load_id} was being written; run the change again")
     publish(spark, target, load_id)
