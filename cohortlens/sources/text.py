@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.session import work_dir
+
 #: Column with the text of a record that doesn't fit its columns.
 RAW_RECORD = "raw_record"
 OPTIONS = {
@@ -14,8 +16,8 @@ OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "dateFormat": "yyyy-MM-dd",
     # An unquoted empty value reads as this string, which no text holds, and so as null.
     "nullValue": "\0",
-    # Every value is checked against its type, also where only some columns are asked for.
-    "columnPruning": "false", "enforceSchema": "false",
+    # All files must have the same columns in the same order.
+    "enforceSchema": "false",
 }
 
 
@@ -36,6 +38,17 @@ def read_text_delivery(spark: SparkSession, path: str, schema: T.StructType) ->
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     types = {f.name: f.dataType for f in schema}
     as_written = T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names] + [T.StructField(RAW_RECORD, T.StringType())])
-    records = spark.read.schema(as_written).options(**OPTIONS, columnNameOfCorruptRecord=RAW_RECORD).csv(path)
+    # The text is read and checked once, into files that many tasks can read.
+    checked = work_dir(spark, "text-delivery")
+    spark.read.schema(as_written).options(**OPTIONS, columnNameOfCorruptRecord=RAW_RECORD).csv(path).write.parquet(checked)
+    records = spark.read.parquet(checked)
     broken = F.col(RAW_RECORD).isNotNull()
     return records.where(~broken).select(schema.fieldNames()), records.where(broken).select(RAW_RECORD)
+
+
+def load_text_delivery(spark: SparkSession, path: str, schema: T.StructType, quarantine_dir: str | None = None) -> DataFrame:
+    """The typed rows of a delivery (see read_text_delivery). The text of broken records is
+    written to ``quarantine_dir``, or to a new folder under the shared work folder."""
+    loaded, broken = read_text_delivery(spark, path, schema)
+    broken.write.parquet(quarantine_dir or work_dir(spark, "broken-records"))
+    return loaded

@@ -8,11 +8,13 @@ from pyspark.sql import types as T
 
 from cohortlens.sources.text import RAW_RECORD, read_text_delivery
 
-SCHEMA = T.StructType.fromDDL("id long, name string, price decimal(5,2), day date, n int")
+SCHEMA = (
+    T.StructType().add("id", T.LongType()).add("name", T.StringType()).add("price", T.DecimalType(5, 2)).add("day", T.DateType()).add("n", T.IntegerType())
+)
 
 
 def test_good_records_load_and_broken_ones_are_set_aside(spark, tmp_path):
-    good = ['2.50,"Müller, ""Ana""",1,,2024-02-29,7', '2.5,"two\nlines ",2,x,,', ',"",3,,,', " , ,4,,,".replace(" , ,", ', " ",'), ", é ,5,,,", ", é ,5,,,"]
+    good = ['2.50,"Müller, ""Ana""",1,,2024-02-29,7', '2.5,"two\nlines ",2,x,,', ',"",3,,,', ", ,4,,,", ", é ,5,,,", ", é ,5,,,"]
     broken = [
         "n/a,a,6,,,", ",a,7,,2025-02-30,", ",a,8,,,1.5", ",a", ",a,9,,,,", ",a,,,,x", '"",a,10,,,', "1000000,a,11,,,",
         ",a,12,,2024-1,",
