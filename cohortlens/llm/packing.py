@@ -59,10 +59,11 @@ class BestFit:
 
 
 def pieces(
-    docs: DataFrame, vocabulary: str, size: int = MAX_TOKENS, end: int = END_OF_TEXT, max_known: int = MAX_KNOWN
+    docs: DataFrame, vocabulary: str, size: int = MAX_TOKENS, end: int = END_OF_TEXT, max_known: int = MAX_KNOWN, keep_words: bool = True
 ) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, ids) of every document's pieces, in which
-    ``ids`` are little-endian 32-bit token ids. A null text is an empty one: only its end."""
+    ``ids`` are little-endian 32-bit token ids. A null text is an empty one: only its end.
+    With ``keep_words``, an executor keeps the words it has encoded for its next task."""
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
     columns = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
 
@@ -78,6 +79,8 @@ def pieces(
                     part = ids[4 * a : 4 * b]
                     rows.append((doc_id, n, a, b - a, zlib.crc32(part), part))
             yield pd.DataFrame(rows, columns=columns)
+        if not keep_words:
+            shared_encoder.cache_clear()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(
@@ -106,7 +109,8 @@ def pack(cut: DataFrame, size: int = MAX_TOKENS, max_open: int = MAX_OPEN) -> Da
     return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInPandas(run, f"{schema}, sequence_id long, offset long")
 
 
-def packed_documents(docs: DataFrame, vocabulary: str, max_known: int = MAX_KNOWN) -> DataFrame:
+def packed_documents(docs: DataFrame, vocabulary: str, max_known: int = MAX_KNOWN, keep_words: bool = True) -> DataFrame:
     """Every piece of every document with its token ids and its place in the training
-    sequences. A smaller ``max_known`` trades time for the memory of the encoder's word list."""
-    return pack(pieces(docs, vocabulary, max_known=max_known))
+    sequences. A smaller ``max_known`` trades time for the memory of the encoder's word list;
+    without ``keep_words``, that memory is free again after each task."""
+    return pack(pieces(docs, vocabulary, max_known=max_known, keep_words=keep_words))

@@ -153,7 +153,8 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the quality filter keeps, with all their columns."""
+    """The documents that the quality filter keeps, with all their columns. Texts are counted
+    once: they are written with their votes, and judged when the votes of all are known."""
     counted = docs.select(F.struct("*").alias("row"), counts_of(F.col("text")).alias("c")).select("row", "c.*")
-    voted = counted.withColumn("votes", vote_pattern())
+    voted = staged(counted.withColumn("votes", vote_pattern()), "quality")
     return voted.where(~base_failed() & (posterior_column(voted) >= KEEP_FROM)).select("row.*")

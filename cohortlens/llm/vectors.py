@@ -7,8 +7,8 @@ the distinct vectors of the sample: visits widen until the wanted recall against
 is reached. A query whose leaves hold too few vectors for a full answer goes on to further
 leaves, as long as there are any.
 
-Leaves are searched in blocks of bounded size, so a leaf that holds a large share of all
-vectors is spread over many tasks."""
+Neighbouring leaves are searched together, in bundles of bounded size; a leaf that holds a large
+share of all vectors is spread over several. A bundle hands on no more than a query's best."""
 
 from __future__ import annotations
 
@@ -25,10 +25,14 @@ from cohortlens.llm.common import staged
 SAMPLE = 20_000
 LEAF = 250
 BRANCHES = 8
-BLOCK = 16_384
+#: Vectors of a bundle, and queries that search it at a time.
+BLOCK = 65_536
+ASKED_AT_ONCE = 16_384
+#: Bundles even of small tables, so that several tasks share the work.
+MIN_BUNDLES = 8
 NEIGHBOURS = 20
 RECALL = 0.95
-SCORED_AT_ONCE = 256
+SCORED_AT_ONCE = 4_000_000
 
 
 class KMeansTree:
@@ -88,6 +92,7 @@ class KMeansTree:
         """The first ``leaves`` leaves in best-bin-first order, and more until they hold
         ``least`` vectors by their ``sizes``. Leaves without vectors are passed over."""
         point = np.append(query / max(np.linalg.norm(query), 1e-300) * self.longest, 0)
+        apart = ((np.array(self.centres) - point) ** 2).sum(axis=1).tolist()
         queue, found, held = [(0.0, 0)], [], 0
         while queue and (len(found) < leaves or held < least):
             _, node = heappop(queue)
@@ -95,7 +100,7 @@ class KMeansTree:
                 found.append(self.leaf[node])
                 held += 0 if sizes is None else int(sizes[self.leaf[node]])
             for child in self.children[node]:
-                heappush(queue, (float(((self.centres[child] - point) ** 2).sum()), child))
+                heappush(queue, (apart[child], child))
         return found
 
 
@@ -118,22 +123,57 @@ def calibrated_visits(tree: KMeansTree, sample: np.ndarray, wanted: int, recall:
     return int(np.searchsorted(np.cumsum(found), min(recall * total, total)) + 1)
 
 
-def _best(query_ids, queries, ids, vectors, wanted):
-    """The ``wanted`` best vectors of one block for each query; ties go to smaller ids."""
+def search_bundle(query_ids, queries, visits, ids, vectors, leaves, wanted):
+    """(query_id, vec_id, score) of the ``wanted`` best vectors in a bundle for each query, from
+    the leaves that it visits. Equal vectors are scored once; of their ids the smallest count."""
     order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
-    for start in range(0, len(queries), SCORED_AT_ONCE):
-        scores = queries[start : start + SCORED_AT_ONCE] @ vectors.T
-        kth = min(wanted + 1, len(ids))  # one more, for the query itself
-        limits = -np.partition(-scores, kth - 1, axis=1)[:, kth - 1]
-        for row, limit in enumerate(limits):
-            query, query_id = queries[start + row], query_ids[start + row]
-            near = np.flatnonzero(scores[row] >= limit - 1e-9 * (1 + abs(limit)))
-            near = near[ids[near] != query_id]
-            # Summed the same way for every vector, so equal vectors tie exactly.
-            exact = (vectors[near] * query).sum(axis=1)
-            top = np.argsort(-exact, kind="stable")[:wanted]
-            yield pd.DataFrame({"query_id": query_id, "vec_id": ids[near[top]], "score": exact[top]})
+    distinct, first, which = np.unique(vectors[order], axis=0, return_index=True, return_inverse=True)
+    by_vector = order[np.argsort(which.ravel(), kind="stable")]
+    copies = np.bincount(which.ravel())
+    starts = np.cumsum(copies) - copies
+    copies = np.minimum(copies, wanted + 1)
+    leaf_of = leaves[order][first]
+    # One more than wanted, for the query itself, and some for sums that differ in their last bits.
+    held = min(wanted + 12, len(distinct))
+    scores, places = np.full((len(queries), held), -np.inf), np.zeros((len(queries), held), dtype=np.int64)
+    asking, asked = np.repeat(np.arange(len(queries)), list(map(len, visits))), np.concatenate([*visits, []])
+    for leaf in np.unique(leaf_of):
+        here, rows = np.flatnonzero(leaf_of == leaf), asking[asked == leaf]
+        for at in range(0, len(rows), max(1, SCORED_AT_ONCE // len(here))):
+            some = rows[at : at + max(1, SCORED_AT_ONCE // len(here))]
+            both = np.hstack((scores[some], queries[some] @ distinct[here].T))
+            where = np.hstack((places[some], np.broadcast_to(here, (len(some), len(here)))))
+            top = np.argpartition(-both, held - 1, axis=1)[:, :held]
+            scores[some], places[some] = np.take_along_axis(both, top, 1), np.take_along_axis(where, top, 1)
+    row, column = np.nonzero(scores > -np.inf)
+    place = places[row, column]
+    # Summed the same way for every vector, so equal vectors tie exactly.
+    exact = np.concatenate([(queries[row[a : a + 50_000]] * distinct[place[a : a + 50_000]]).sum(axis=1) for a in range(0, len(row), 50_000)] or [[]])
+    times = copies[place]
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    row, exact, found = np.repeat(row, times), np.repeat(exact, times), ids[by_vector[np.repeat(starts[place], times) + nth]]
+    others = found != query_ids[row]
+    row, exact, found = row[others], exact[others], found[others]
+    order = np.lexsort((found, -exact, row))
+    row, exact, found = row[order], exact[order], found[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < wanted
+    return pd.DataFrame({"query_id": query_ids[row[best]], "vec_id": found[best], "score": exact[best]})
+
+
+def bundled(sizes: np.ndarray, block: int) -> tuple[list[int], list[int]]:
+    """For every leaf its first bundle and the number of bundles that share it. Leaves next to
+    each other in the tree go together as long as they hold ``block`` vectors at most."""
+    first, shared, bundle, held = [], [], 0, 0
+    for size in sizes.tolist():
+        parts = max(1, -(-size // block))
+        if held and held + size > block:
+            bundle, held = bundle + 1, 0
+        first.append(bundle)
+        shared.append(parts)
+        held += size
+        if parts > 1:
+            bundle, held = bundle + parts, 0
+    return first, shared
 
 
 def nearest_neighbours(
@@ -143,7 +183,7 @@ def nearest_neighbours(
     for every vec_id that ``query_rule`` selects, itself excluded.
 
     Vectors take no part when they are null, all zero, hold a null or non-finite component,
-    or have another length than most. Repeated vec_ids count once."""
+    or have another length than most. Repeated vec_ids count once, with their smallest vector."""
     spark = vectors.sparkSession
     sound = (
         F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -167,41 +207,48 @@ def nearest_neighbours(
     def leaf_of(embeddings: pd.Series) -> pd.Series:
         return pd.Series(shared.value.assign(np.array(embeddings.tolist())))
 
-    placed = staged(usable.dropDuplicates(["vec_id"]).withColumn("leaf", leaf_of("embedding")), "vectors")
+    placed = staged(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("leaf", leaf_of("embedding")), "vectors")
     # One number for each leaf reaches the driver; the tree bounds how many there are.
     sizes = np.zeros(tree.leaves, dtype=np.int64)
     for leaf, n in placed.groupBy("leaf").count().collect():
         sizes[leaf] = n
-    blocks = np.maximum(1, -(-sizes // BLOCK)).tolist()
-
-    @pandas_udf("array<int>")
-    def leaves_of(embeddings: pd.Series) -> pd.Series:
-        # One more than wanted, for the query itself.
-        return pd.Series([shared.value.visit(e, visits, sizes, wanted + 1) for e in embeddings])
+    first, shared_by = bundled(sizes, min(BLOCK, max(1, -(-int(sizes.sum()) // MIN_BUNDLES))))
+    of_leaf = lambda values: F.element_at(F.lit(values), F.col("leaf") + 1)
+
+    @pandas_udf("array<struct<bundle: int, leaves: array<int>>>")
+    def bundles_of(embeddings: pd.Series) -> pd.Series:
+        found = []
+        for query in embeddings:
+            leaves: dict[int, list[int]] = {}
+            # One more than wanted, for the query itself.
+            for leaf in shared.value.visit(query, visits, sizes, wanted + 1):
+                for bundle in range(first[leaf], first[leaf] + shared_by[leaf]):
+                    leaves.setdefault(bundle, []).append(leaf)
+            found.append([{"bundle": bundle, "leaves": there} for bundle, there in leaves.items()])
+        return pd.Series(found)
 
     queries = placed.where(query_rule)
-    query_blocks = max(1, -(-queries.count() // BLOCK))
-    part = lambda parts: F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+    asked = staged(queries.select("vec_id", "embedding", F.inline(bundles_of("embedding"))), "queries")
+    # A bundle that very many queries ask is searched by several tasks. The driver has one
+    # number for each bundle.
+    groups = {bundle: -(-n // ASKED_AT_ONCE) for bundle, n in asked.groupBy("bundle").count().collect()}
+    groups = F.lit([groups.get(n, 0) for n in range(first[-1] + shared_by[-1])])
+    of_bundle = F.element_at(groups, F.col("bundle") + 1)
     here = (
-        placed.withColumn("part", part(F.element_at(F.lit(blocks), F.col("leaf") + 1)))
-        .withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    )
-    asked = (
-        queries.select("vec_id", "embedding", F.explode(leaves_of("embedding")).alias("leaf"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.element_at(F.lit(blocks), F.col("leaf") + 1) - 1)))
-        .withColumn("query_part", part(F.lit(query_blocks)))
+        placed.withColumn("bundle", (of_leaf(first) + F.pmod(F.xxhash64("vec_id"), of_leaf(shared_by))).cast("int"))
+        .where(of_bundle > 0).withColumn("part", F.explode(F.sequence(F.lit(0), of_bundle - 1)))
     )
+    asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), of_bundle).cast("int"))
 
     def search(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(asking) or not len(there):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        found = _best(
-            asking["vec_id"].to_numpy(), np.array(asking["embedding"].tolist()),
-            there["vec_id"].to_numpy(), np.array(there["embedding"].tolist()), wanted,
+        return search_bundle(
+            asking["vec_id"].to_numpy(), np.array(asking["embedding"].tolist()), asking["leaves"].tolist(),
+            there["vec_id"].to_numpy(), np.array(there["embedding"].tolist()), there["leaf"].to_numpy(), wanted,
         )
-        return pd.concat(found, ignore_index=True)
 
-    keys = ["leaf", "part", "query_part"]
+    keys = ["bundle", "part"]
     found = asked.groupBy(*keys).cogroup(here.groupBy(*keys)).applyInPandas(search, result)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= wanted).select("query_id", "rank", "vec_id", "score")
