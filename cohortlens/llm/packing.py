@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.bpe import MAX_KNOWN, read_ranks, shared_encoder
+from cohortlens.llm.bpe import MAX_KNOWN, OUTPUT_BYTES, read_ranks, shared_encoder
 
 MAX_TOKENS = 1024
 END_OF_TEXT = 2
@@ -70,7 +70,7 @@ def pieces(
     def run(batches):
         encoder, last = shared_encoder(ranks, max_known), np.array([end], dtype="<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]])):
                 ids += last
                 total = len(ids) // 4
@@ -78,6 +78,10 @@ def pieces(
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     part = ids[4 * a : 4 * b]
                     rows.append((doc_id, n, a, b - a, zlib.crc32(part), part))
+                held += len(ids)
+                if held >= OUTPUT_BYTES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
         if not keep_words:
             shared_encoder.cache_clear()
