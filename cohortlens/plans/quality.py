@@ -7,8 +7,9 @@ the data and never brings rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.plans.model import SurveyModel, count_non_null_cells
@@ -61,61 +62,79 @@ def dq_keys_for(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_functional(df: DataFrame, rule: str, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Number of key values that map to more than one distinct value (NULLs are values)."""
-    pairs = df.select(*key, *values).distinct()
-    return (
-        pairs.groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .agg(F.sum(F.when(F.col("_n") > 1, 1).otherwise(0)).alias("violations"))
-        .select(F.lit(rule).alias("rule"), F.coalesce("violations", F.lit(0)).cast("long").alias("violations"))
-    )
+# Table, rule, key columns, and the columns of which a key may have one combination only.
+UNIQUE_RULES: list[tuple[str, str, list[str], list[str]]] = [
+    ("accounts", "email_unique", ["email"], ["user_id"]),
+    ("accounts", "user_name_unique", ["user_name"], ["user_id"]),
+    ("survey_panel", "student_account", ["student_id"], ["user_id"]),
+    ("survey_panel", "account_student", ["user_id"], ["student_id"]),
+    ("survey_panel", "country_level", ["country"], ["development_level"]),
+    ("survey_panel", "country_indicators", ["country"], ["poverty_rate_percent", "internet_infrastructure_index", "average_internet_speed_mbps"]),
+    ("survey_panel", "period_dates", ["academic_period"], ["start_date", "end_date"]),
+    ("survey_panel", "student_attributes", ["student_id"], ["gender", "country", "university", "nationality"]),
+]
+
+
+def _digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for the values of some columns; NULL is a value."""
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
 
 
 def dq_unique(panel: DataFrame, accounts: DataFrame) -> DataFrame:
-    rules = [
-        check_functional(accounts, "email_unique", ["email"], ["user_id"]),
-        check_functional(accounts, "user_name_unique", ["user_name"], ["user_id"]),
-        check_functional(panel, "student_account", ["student_id"], ["user_id"]),
-        check_functional(panel, "account_student", ["user_id"], ["student_id"]),
-        check_functional(panel, "country_level", ["country"], ["development_level"]),
-        check_functional(
-            panel,
-            "country_indicators",
-            ["country"],
-            ["poverty_rate_percent", "internet_infrastructure_index", "average_internet_speed_mbps"],
-        ),
-        check_functional(panel, "period_dates", ["academic_period"], ["start_date", "end_date"]),
-        check_functional(panel, "student_attributes", ["student_id"], ["gender", "country", "university", "nationality"]),
-    ]
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out
+    """Per rule, the number of keys that have more than one combination of values.
+
+    Every table is read once: a row becomes one (rule, key, values) for each of its rules, and a
+    key is in order when the smallest and the largest of its values are the same. Each task first
+    reduces its rows to one for each key, so a common country or period is no large group. Keys
+    and values are compared by 128-bit digests."""
+    names = ["key_1", "key_2", "value_1", "value_2"]
+    parts = []
+    for table, df in (("accounts", accounts), ("survey_panel", panel)):
+        of_row = [
+            F.struct(F.lit(n).alias("rule"), *[c.alias(name) for c, name in zip(_digest(keys) + _digest(values), names)])
+            for n, (owner, _, keys, values) in enumerate(UNIQUE_RULES) if owner == table
+        ]
+        parts.append(df.select(F.inline(F.array(*of_row))))
+    ranges = [f(c) for c in names[2:] for f in (F.min, F.max)]
+    per_key = parts[0].union(parts[1]).groupBy("rule", "key_1", "key_2").agg(*[r.alias(f"r{i}") for i, r in enumerate(ranges)])
+    found = per_key.where("r0 <> r1 OR r2 <> r3").groupBy("rule").agg(F.count("*").alias("violations"))
+    rules = panel.sparkSession.createDataFrame([(n, rule) for n, (_, rule, _, _) in enumerate(UNIQUE_RULES)], "n int, name string")
+    return rules.join(found, F.col("n") == F.col("rule"), "left").select(
+        F.col("name").alias("rule"), F.coalesce("violations", F.lit(0)).cast("long").alias("violations")
+    )
 
 
-def check_reference(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, name: str) -> DataFrame:
-    """Distinct orphan values and the child rows carrying them (NULL children are not orphans)."""
-    parents = parent.select(F.col(parent_col).alias(child_col)).distinct()
-    orphans = child.select(child_col).filter(F.col(child_col).isNotNull()).join(parents, child_col, "left_anti")
-    return orphans.agg(
-        F.countDistinct(child_col).cast("long").alias("orphan_values"),
-        F.count(F.lit(1)).cast("long").alias("orphan_rows"),
-    ).select(F.lit(name).alias("reference"), "orphan_values", "orphan_rows")
+# Reference, the table and column that refer, and the table and column that must hold the value.
+REFERENCES: list[tuple[str, str, str, str, str]] = [
+    ("panel_user", "survey_panel", "user_id", "accounts", "user_id"),
+    ("account_employee", "accounts", "employee_id", "staff", "employee_id"),
+    ("submission_student", "submissions", "student_id", "survey_panel", "student_id"),
+    ("outcome_student", "dropout_outcomes", "student_id", "survey_panel", "student_id"),
+]
 
 
 def dq_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    panel, accounts = tables["survey_panel"], tables["accounts"]
-    parts = [
-        check_reference(panel, "user_id", accounts, "user_id", "panel_user"),
-        check_reference(accounts, "employee_id", tables["staff"], "employee_id", "account_employee"),
-        check_reference(tables["submissions"], "student_id", panel, "student_id", "submission_student"),
-        check_reference(tables["dropout_outcomes"], "student_id", panel, "student_id", "outcome_student"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per reference, the distinct values without a parent and the rows that carry them (NULL
+    refers to nothing).
+
+    Every table is read once: a row tells each of its references which value it refers to or
+    holds. Both sides are counted by value, first within each task, and need no join."""
+    parts = []
+    for name, df in tables.items():
+        sides = [
+            F.struct(F.lit(n).alias("n"), F.col(column).cast("long").alias("value"), F.lit(refers).alias("refers"))
+            for n, (_, child, child_column, parent, parent_column) in enumerate(REFERENCES)
+            for owner, column, refers in ((child, child_column, 1), (parent, parent_column, 0)) if owner == name
+        ]
+        if sides:
+            parts.append(df.select(F.inline(F.array(*sides))).where("value IS NOT NULL"))
+    by_value = reduce(DataFrame.union, parts).groupBy("n", "value").agg(F.sum("refers").alias("rows"), F.min("refers").alias("orphan"))
+    found = by_value.where("orphan = 1").groupBy("n").agg(F.count("*").alias("orphan_values"), F.sum("rows").alias("orphan_rows"))
+    names = by_value.sparkSession.createDataFrame([(n, r[0]) for n, r in enumerate(REFERENCES)], "n int, reference string")
+    return names.join(found, "n", "left").select(
+        "reference", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("orphan_values", "orphan_rows")]
+    )
 
 
 def fk_resolution(accepted: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from cohortlens.plans import quality as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans import scoring as S
 from cohortlens.plans import segments as SG
-from cohortlens.plans.model import SurveyModel, stage_answers, student_offsets
+from cohortlens.plans.model import SurveyModel, period_parts, stage_answers, student_offsets
 from cohortlens.sources.readers import Inputs
 
 log = logging.getLogger(__name__)
@@ -318,6 +318,16 @@ def resolve_entity(spark, data_dir, text: str = "Universi"):
     return PF.resolve_entity(_universities_named(_model(spark, data_dir)), text)
 
 
+def country_term_reports(spark, data_dir, min_attendance: float = 80):
+    """The report on well-attended institutions for every country and term, in one query."""
+    from cohortlens.plans.report_function import reports_for
+
+    accepted = _accepted(spark, data_dir)
+    year, term = period_parts(F.col("academic_period"))
+    asked = accepted.select("country", year.alias("period_year"), term.alias("period_term")).distinct()
+    return reports_for(accepted, asked.withColumn("min_attendance", F.lit(min_attendance)))
+
+
 # ---- dashboard reports -------------------------------------------------------------
 
 

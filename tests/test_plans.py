@@ -38,7 +38,9 @@ def test_raw_scans_read_only_needed_columns(spark):
     folder = os.path.join(data_root(), "sf0.001")
     df = Q.dq_foreign_keys(spark, folder)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<user_id:bigint>" in plan
+    # The sheet is read once, for both of its references.
+    assert plan.count("ReadSchema: struct<student_id:bigint,user_id:bigint>") == 1
+    assert plan.count("survey_panel.parquet") == 1
 
 
 def test_staged_answers_are_reused_within_a_session(spark):
