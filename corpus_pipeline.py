@@ -39,7 +39,7 @@ def mask_pii(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document's tokens and their place in training sequences."""
     # Executors also hold the memory of other stages, so the word list is small and short-lived.
-    return packed_documents(docs, vocabulary_file("byte_bpe_50k.json"), max_known=250_000, keep_words=False)
+    return packed_documents(docs, vocabulary_file("byte_bpe_50k.json"), max_known=100_000, keep_words=False)
 
 
 STAGES = [
