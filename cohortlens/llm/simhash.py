@@ -129,7 +129,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One document of each group, with all its columns: the one with the smallest doc_id,
     and of repeated rows a single one. A group without any doc_id keeps one row too."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), fingerprint(F.col("text"), shingle_words).alias("fp"))
+    rows = staged(
+        docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), fingerprint(F.col("text"), shingle_words).alias("fp")), "documents"
+    )
     fps = staged(rows.groupBy("fp").agg(F.min("id").alias("least")), "fingerprints")
     roots = connected_components(fingerprint_links(fps, max_bits))
     others = (
