@@ -542,6 +542,34 @@ def executive_category(spark, data_dir, addiction_cut=25, stress_cut=7, wellbein
     return SG.executive_category(risk_profile(spark, data_dir, ALL), addiction_cut, stress_cut, wellbeing_cut)
 
 
+def newcomer_ranks(spark, data_dir, cutoff: str = "2025-01-01"):
+    """Quartile and rank of students whose first answer came from ``cutoff`` on, among the scores
+    of all earlier students, which are kept as sketches."""
+    from cohortlens.plans.newcomers import ranked_by_sketches, score_sketches
+    from cohortlens.session import work_dir
+
+    first = _accepted(spark, data_dir).groupBy("student_id").agg(F.min("reception_date").alias("first"))
+    profile = risk_profile(spark, data_dir, ALL).join(first, "student_id")
+    new = F.col("first") >= F.lit(cutoff).cast("date")
+    path = work_dir(spark, "score-sketches")
+    score_sketches(profile.where(~new)).write.parquet(path)
+    return ranked_by_sketches(spark.read.parquet(path), profile.where(new))
+
+
+def submission_alerts(spark, data_dir, model_dir: str | None = None, state_dir: str | None = None):
+    """Every student whom a newly submitted survey puts on alert, told once. Submissions are first
+    taken into the model in ``model_dir``, or into a new one."""
+    from cohortlens.session import work_dir
+    from cohortlens.streaming import alerts as A
+    from cohortlens.streaming import ingest as I
+
+    model_dir = model_dir or _stored_answers(spark, data_dir)
+    measures = submission_stream_ingest(spark, data_dir, model_dir=model_dir, state_dir=state_dir or work_dir(spark, "submission-stream"))
+    baseline = P.baseline_rows(_accepted(spark, data_dir))
+    found = A.submitted_alerts(measures, I.stored_messages(spark, model_dir), risk_profile(spark, data_dir, ALL), baseline)
+    return A.notify(spark, model_dir, found)
+
+
 def approx_score_quantiles(spark, data_dir):
     """Approximate priority-score quartiles and 90th percentile per country."""
     return SG.approx_score_quantiles(risk_profile(spark, data_dir, ALL))
@@ -777,6 +805,16 @@ def missing_surveys(spark, data_dir):
 # ---- streaming -----------------------------------------------------------------------
 
 
+def _stored_answers(spark, data_dir) -> str:
+    """The answers of the sheet as a new stored model; returns its folder."""
+    from cohortlens.plans.delivery import store_answers
+    from cohortlens.session import work_dir
+
+    folder = work_dir(spark, "survey-model")
+    store_answers(_model(spark, data_dir, materialize=True), folder)
+    return folder
+
+
 def submission_stream_ingest(
     spark, data_dir, lateness_hours: float = 48, model_dir: str | None = None, state_dir: str | None = None
 ):
@@ -784,14 +822,11 @@ def submission_stream_ingest(
     ``model_dir``, and return the measure rows that the model has from submissions. Without a
     ``model_dir``, the answers of the sheet are first stored as one. ``state_dir`` keeps the
     stream's progress, so a later run goes on where this one stopped."""
-    from cohortlens.plans import delivery as D
     from cohortlens.session import work_dir
     from cohortlens.streaming import ingest as I
 
     inp = Inputs(spark, data_dir)
-    if model_dir is None:
-        model_dir = work_dir(spark, "survey-model")
-        D.store_answers(_model(spark, data_dir, materialize=True), model_dir)
+    model_dir = model_dir or _stored_answers(spark, data_dir)
     stream = I.read_submission_stream(spark, f"{inp.folder}/submissions.parquet*")
     keys = _accepted(spark, data_dir).select("student_id", "survey_number")
     for query in I.start_ingest_stream(
