@@ -542,7 +542,7 @@ def executive_category(spark, data_dir, addiction_cut=25, stress_cut=7, wellbein
     return SG.executive_category(risk_profile(spark, data_dir, ALL), addiction_cut, stress_cut, wellbeing_cut)
 
 
-def newcomer_ranks(spark, data_dir, cutoff: str = "2025-01-01"):
+def newcomer_ranks(spark, data_dir, cutoff: str = "2023-01-01"):
     """Quartile and rank of students whose first answer came from ``cutoff`` on, among the scores
     of all earlier students, which are kept as sketches."""
     from cohortlens.plans.newcomers import ranked_by_sketches, score_sketches
