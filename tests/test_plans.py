@@ -1,12 +1,15 @@
 """Physical-plan properties the library relies on for scale."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from cohortlens import queries as Q
+from cohortlens.plans import model
 
 from .conftest import data_root
+from .panel_rows import answer, panel_frame
 
 
 def _plan(df) -> str:
@@ -49,3 +52,12 @@ def test_staged_answers_are_reused_within_a_session(spark):
     b = Q._staged(spark, folder)
     assert a is b
     assert a.filter(F.size("rules") == 0).count() == Q.panel_scan(spark, folder).count()
+
+
+def test_staged_answers_are_dealt_by_number_of_rows(spark, monkeypatch):
+    # Exact copies take no room in a file, but they do in memory.
+    monkeypatch.setattr(model, "ANSWERS_PER_BUCKET", 10)
+    sheet = panel_frame(spark, [answer(n, 1) for n in range(1, 51)] * 5)
+    staged = model.stage_answers(sheet)
+    assert staged.count() == 50
+    assert max(int(re.search(r"_(\d+)\.c\d+", f).group(1)) for f in staged.inputFiles()) >= 12
