@@ -1,11 +1,14 @@
 """Metric correlations and missing surveys on small sheets of made-up students."""
 
+import statistics
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from cohortlens.plans import panel as P
-from cohortlens.plans.correlations import metric_correlations
+from cohortlens.plans.correlations import metric_correlations, pair_sums
 from cohortlens.plans.gaps import missing_surveys
 
 from .panel_rows import answer, panel_frame
@@ -45,3 +48,21 @@ def test_missing_surveys(spark):
         *[(3, n, "absent", None) for n in range(1, 7)],
     }
     assert missing_surveys(keys([]), keys([]), submissions, keys([])).count() == 0
+
+
+def test_correlations_combine_tasks_whose_answers_lie_far_apart(spark):
+    rows = [
+        answer(n, 1, study_hours_per_week=Decimal(9_000_000 * (n > 20) + n), stress_level=Decimal(n * n % 7) if n % 3 else None, sleep_hours=Decimal(1 + (n > 20)))
+        for n in range(1, 41)
+    ]
+    frame = panel_frame(spark, rows).repartitionByRange(4, "student_id")
+    got = {(r["metric_a"], r["metric_b"]): (r["answers"], r["correlation"]) for r in metric_correlations(frame).collect()}
+    for a, b in (("study_hours_per_week", "stress_level"), ("study_hours_per_week", "sleep_hours"), ("sleep_hours", "stress_level")):
+        held = [(float(r[a]), float(r[b])) for r in rows if r[a] is not None and r[b] is not None]
+        assert got[a, b] == (len(held), pytest.approx(statistics.correlation(*zip(*held))))
+
+
+def test_correlations_hand_on_one_row_for_each_pair_and_task():
+    answers = pd.DataFrame(np.arange(12.0).reshape(4, 3))
+    rows = pd.concat(pair_sums(iter([answers[:1], answers[1:]])))
+    assert len(rows) == 3 and set(rows["n"]) == {4}
