@@ -61,3 +61,11 @@ def test_staged_answers_are_dealt_by_number_of_rows(spark, monkeypatch):
     staged = model.stage_answers(sheet)
     assert staged.count() == 50
     assert max(int(re.search(r"_(\d+)\.c\d+", f).group(1)) for f in staged.inputFiles()) >= 12
+
+
+def test_comparing_rows_shuffles_no_wide_rows(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    for query in (Q.dq_keys,):
+        plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("wellbeing_percent" in line for line in shuffles)
