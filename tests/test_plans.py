@@ -65,7 +65,7 @@ def test_staged_answers_are_dealt_by_number_of_rows(spark, monkeypatch):
 
 def test_comparing_rows_shuffles_no_wide_rows(spark):
     folder = os.path.join(data_root(), "sf0.001")
-    for query in (Q.dq_keys,):
+    for query in (Q.panel_conflicts, Q.dq_keys):
         plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any("wellbeing_percent" in line for line in shuffles)
