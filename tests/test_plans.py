@@ -69,3 +69,8 @@ def test_comparing_rows_shuffles_no_wide_rows(spark):
         plan = query(spark, folder)._jdf.queryExecution().executedPlan().toString()
         shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any("wellbeing_percent" in line for line in shuffles)
+
+
+def test_measures_are_stored_in_compact_files(spark):
+    files = Q.fact_measure(spark, os.path.join(data_root(), "sf0.001")).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
