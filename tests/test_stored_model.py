@@ -1,5 +1,6 @@
 """Reports computed from a published model equal those computed from the raw sheet."""
 
+import datetime
 import os
 import tempfile
 
@@ -9,10 +10,12 @@ from cohortlens.plans import jobs as J
 from cohortlens.plans import profile as PF
 from cohortlens.plans import reports as R
 from cohortlens.plans import stored as ST
-from cohortlens.plans.model import SurveyModel
+from cohortlens.plans.model import SurveyModel, stage_answers
 from cohortlens.sources.readers import Inputs
+from cohortlens.sources.schemas import ACCOUNTS_SCHEMA
 
 from .conftest import data_root
+from .panel_rows import answer, panel_frame
 
 ALERT = list(R.TREND_METRICS.values())
 
@@ -52,3 +55,14 @@ def test_reports_from_published_model(spark):
     }
     assert expected.items() <= stored.items()
     assert answers.filter(F.col("country").isNull()).count() == 0
+
+
+def test_valid_accounts_are_derived_once_for_all_tables(spark):
+    """The accounts are made up for the test."""
+    made = datetime.datetime(2024, 1, 1)
+    accounts = [(1001, "a@example.org", "a", "made-up", made, "estudiante", None), (1002, "b@example.org", "b", "made-up", made, "visitor", None)]
+    panel = panel_frame(spark, [answer(1, 1)])
+    model = SurveyModel(panel, spark.createDataFrame(accounts, ACCOUNTS_SCHEMA), materialize=True, staged=stage_answers(panel, 2))
+    assert "Exchange" not in model.dim_user._jdf.queryExecution().executedPlan().toString()
+    assert [r["user_id"] for r in model.dim_user.collect()] == [1001]
+    assert "password" not in model.users_with_employee.columns
