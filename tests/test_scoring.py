@@ -112,3 +112,18 @@ def test_mixed_list_of_every_institution_equals_the_single_institution_list(scor
         single = [r["student_id"] for r in S.risk_mixed(scored, uid, 10).collect()]
         many = [r["student_id"] for r in sorted((r for r in by_inst if r["university_id"] == uid), key=lambda r: r["rank"])]
         assert many == single
+
+
+class _Fitted(Exception):
+    pass
+
+
+@pytest.mark.parametrize("query", [Q.fit_dropout, Q.dropout_model_evaluation])
+def test_features_are_derived_once_before_fitting(spark, folder, monkeypatch, query):
+    def fit(rows, *_):
+        raise _Fitted(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(S, "fit_dropout", fit)
+    with pytest.raises(_Fitted) as plan:
+        query(spark, folder)
+    assert "Exchange" not in str(plan.value)
