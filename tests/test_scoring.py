@@ -118,7 +118,7 @@ class _Fitted(Exception):
     pass
 
 
-@pytest.mark.parametrize("query", [Q.fit_dropout, Q.dropout_model_evaluation])
+@pytest.mark.parametrize("query", [Q.fit_dropout, Q.dropout_model_evaluation, Q.saved_model_scores])
 def test_features_are_derived_once_before_fitting(spark, folder, monkeypatch, query):
     def fit(rows, *_):
         raise _Fitted(rows._jdf.queryExecution().executedPlan().toString())
