@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from cohortlens.operators.dedup import keep_first, keep_latest
+from cohortlens.operators.moves import repartition_wide
 from cohortlens.operators.positions import ntile_from_position, with_global_position
 
 
@@ -61,3 +62,13 @@ def test_hot_key_is_limited_before_the_shuffle(spark):
     df = spark.range(0, 1000).select((F.col("id") % 2).alias("k"), F.col("id").alias("v"))
     plan = keep_latest(df, ["k"], ["v"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_wide_rows_keep_their_texts_when_moved(spark):
+    """Texts with control characters are made up for the test."""
+    texts = [None, "", " ", "plain", "\x1e", "\x1f", "\x1e0", "\x1e1\x1f", "\x1f\x1e\x1e1", "añ\n\x00"]
+    rows = [(i, a, i * 2, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    df = spark.createDataFrame(rows, "id long, a string, n int, b string")
+    moved = repartition_wide(df, 3, "id")
+    assert moved.columns == df.columns
+    assert sorted(map(tuple, moved.collect())) == rows
