@@ -4,12 +4,15 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cohortlens import queries as Q
 from cohortlens.plans import reports as R
 from cohortlens.plans.model import SurveyModel
+from cohortlens.sources import versions as V
 from cohortlens.sources import writers as W
+from cohortlens.sources.schemas import METRICS
 from cohortlens.streaming import merge as M
 from tests.conftest import data_root
 
@@ -31,6 +34,26 @@ def test_refuse_rejects_any_content_and_the_newest_load_is_read(spark, tmp_path)
         W.write_model(spark, tables, export)
 
 
+def test_measures_are_written_without_sorting_them_by_metric(spark, tmp_path, monkeypatch):
+    setting, target, seen = "spark.sql.maxConcurrentOutputFileWriters", str(tmp_path / "model"), []
+    write, before = DataFrameWriter.parquet, spark.conf.get(setting)
+
+    def noted(self, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    measures = lambda start: spark.range(start, start + 64).selectExpr(
+        "cast(id % 32 + 1 as int) as metric_id", "id as assessment_id", "cast(id as decimal(12,2)) as metric_value"
+    )
+    W.write_model(spark, {"measure": measures(0)}, target)
+    V.change_tables(spark, target, {"measure": V.TableChange(measures(64))})
+    W.export_tables({"measure": measures(0)}, str(tmp_path / "export"))
+    assert len(seen) == 3 and min(seen) > len(METRICS) and spark.conf.get(setting) == before
+    stored = W.read_model(spark, target, ["measure"])["measure"].select("metric_id", "assessment_id", "metric_value")
+    assert sorted(stored.collect()) == sorted(measures(0).union(measures(64)).collect())
+
+
 def test_an_older_survey_never_replaces_a_newer_profile(spark, tmp_path):
     accepted = Q._accepted(spark, os.path.join(data_root(), "sf0.001"))
     student = accepted.groupBy("student_id").agg(F.max("survey_number").alias("n")).where("n <= 3").first()["student_id"]
